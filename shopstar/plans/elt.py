@@ -25,6 +25,7 @@ extraction.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -100,6 +101,18 @@ class RunOptions:
     broadcast_rows: int = BROADCAST_ROWS
 
 
+def _parallel(fns, workers: int = 9) -> list:
+    """Run independent table builds as concurrent Spark jobs; results in input order.
+
+    Each build is its own set of Spark jobs; submitting independent builds
+    together keeps executors busy while one build waits on a small stage.
+    The first failure is re-raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(f) for f in fns]
+        return [f.result() for f in futures]
+
+
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -128,17 +141,13 @@ def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None
     orders that were not extracted.
     """
     wh = Warehouse(spark, out)
-    counts: dict[str, int] = {}
-    for t in MASTER_TABLES:
-        _write(sources[t], wh.path("landing", t))
-    _write(new_orders(sources["shop_orders"], mark), wh.path("landing", "shop_orders"))
+    first = [(t, sources[t]) for t in MASTER_TABLES] + [("shop_orders", new_orders(sources["shop_orders"], mark))]
+    _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in first])
     landed_orders = wh.table("landing", "shop_orders")
-    for t in CHILD_TABLES:
-        batch = sources[t] if mark is None else children_of(sources[t], landed_orders)
-        _write(batch, wh.path("landing", t))
-    for t in SOURCE_TABLES:
-        counts[t] = wh.table("landing", t).count()
-    return counts
+    children = [(t, sources[t] if mark is None else children_of(sources[t], landed_orders)) for t in CHILD_TABLES]
+    _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in children])
+    counts = _parallel([lambda t=t: wh.table("landing", t).count() for t in SOURCE_TABLES])
+    return dict(zip(SOURCE_TABLES, counts))
 
 
 def load_staging(
@@ -150,8 +159,8 @@ def load_staging(
     """
     wh = Warehouse(spark, out)
     products = wh.table("landing", "products")
-    report = []
-    for name in STAGING_ORDER:
+
+    def build(name: str) -> tuple[str, int, int, int]:
         spec = STAGING_SPECS[name]
         batch = wh.table("landing", spec.source)
         work = f"{out}/_work/prepare/{name}"
@@ -163,9 +172,7 @@ def load_staging(
             raise ValueError(f"{spec.source}: {by_status[CONFLICT]} keys hold different rows")
         accepted = prepared.where(F.col("_status") == ACCEPTED)
         n_accepted = by_status.get(ACCEPTED, 0)
-        stored = None
-        if prev is not None:
-            stored = prev.staging(name)
+        stored = prev.staging(name) if prev is not None else None
         staged = merge_staging(
             spec, accepted, stored, opts.run_ts, broadcast_batch=stored is not None and n_accepted <= opts.broadcast_rows
         )
@@ -177,8 +184,10 @@ def load_staging(
         batch_rows = batch.count()
         prepared_rows = sum(by_status.values())
         dropped = batch_rows - prepared_rows + by_status.get(DROPPED, 0)
-        report.append((name, wh.staging(name).count(), by_status.get(QUARANTINED, 0), dropped))
-    return report
+        return (name, wh.staging(name).count(), by_status.get(QUARANTINED, 0), dropped)
+
+    # Staging tables do not read each other, so all nine build together.
+    return _parallel([lambda n=n: build(n) for n in STAGING_ORDER])
 
 
 def transform(
@@ -200,45 +209,53 @@ def transform(
 
     # Calendar and status list exist once; later runs carry them over.
     if prev is not None:
-        _write(prev.star("dim_date"), wh.path("star", "dim_date"))
-        _write(prev.star("dim_order_status"), wh.path("star", "dim_order_status"))
+        fixed = {"dim_date": prev.star("dim_date"), "dim_order_status": prev.star("dim_order_status")}
     else:
-        _write(S.dim_date(spark, opts.calendar), wh.path("star", "dim_date"))
-        _write(S.dim_order_status(spark, opts.run_ts), wh.path("star", "dim_order_status"))
-    for name in ("dim_date", "dim_order_status"):
-        report.append((name, wh.star(name).count(), 0))
+        fixed = {"dim_date": S.dim_date(spark, opts.calendar), "dim_order_status": S.dim_order_status(spark, opts.run_ts)}
+
+    def copy_fixed(name: str, df: DataFrame) -> tuple[str, int, int]:
+        _write(df, wh.path("star", name))
+        return (name, wh.star(name).count(), 0)
+
+    report += _parallel([lambda n=n, d=d: copy_fixed(n, d) for n, d in fixed.items()])
 
     dim_inputs = {
         "dim_customer": wh.staging("stg_customers"),
         "dim_product": S.product_rows(wh.staging("stg_products"), wh.staging("stg_category_translation")),
         "dim_seller": wh.staging("stg_sellers"),
     }
-    for name, rows in dim_inputs.items():
+    def build_dim(name: str, rows: DataFrame) -> tuple[str, int, int]:
         old = stored(name)
         n = rows.count() if old is not None else 0
         _write(S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode, small(n, old is not None)), wh.path("star", name))
-        report.append((name, wh.star(name).count(), 0))
+        return (name, wh.star(name).count(), 0)
+
+    report += _parallel([lambda n=n, r=r: build_dim(n, r) for n, r in dim_inputs.items()])
 
-    def build_fact(name: str, resolved: DataFrame) -> None:
+    def build_fact(name: str, resolved: DataFrame) -> tuple[str, int, int]:
         work = f"{out}/_work/resolve/{name}"
         res = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok").drop("_ok")
         old = stored(name)
         n_ok = res.where(F.col("_reason").isNull()).count() if old is not None else 0
         _write(S.merge_fact(name, res, old, opts.run_ts, small(n_ok, old is not None)), wh.path("star", name))
         _write(S.rejected(name, res), wh.path("rejects", name))
-        report.append((name, wh.star(name).count(), wh.table("rejects", name).count()))
+        return (name, wh.star(name).count(), wh.table("rejects", name).count())
 
-    build_fact(
-        "fct_order",
-        S.resolve_orders(wh.staging("stg_orders"), wh.star("dim_customer"), wh.star("dim_order_status"), opts.calendar),
+    report.append(
+        build_fact(
+            "fct_order",
+            S.resolve_orders(wh.staging("stg_orders"), wh.star("dim_customer"), wh.star("dim_order_status"), opts.calendar),
+        )
     )
     fct_order = wh.star("fct_order")
-    build_fact(
-        "fct_order_items",
-        S.resolve_items(wh.staging("stg_order_items"), fct_order, wh.star("dim_product"), wh.star("dim_seller"), opts.calendar),
-    )
-    build_fact("fct_order_payments", S.resolve_payments(wh.staging("stg_order_payments"), fct_order))
-    build_fact("fct_order_reviews", S.resolve_reviews(wh.staging("stg_order_reviews"), fct_order, opts.calendar))
+    children = {
+        "fct_order_items": S.resolve_items(
+            wh.staging("stg_order_items"), fct_order, wh.star("dim_product"), wh.star("dim_seller"), opts.calendar
+        ),
+        "fct_order_payments": S.resolve_payments(wh.staging("stg_order_payments"), fct_order),
+        "fct_order_reviews": S.resolve_reviews(wh.staging("stg_order_reviews"), fct_order, opts.calendar),
+    }
+    report += _parallel([lambda n=n, r=r: build_fact(n, r) for n, r in children.items()])
     return report
 
 
