@@ -12,6 +12,20 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+STAR_MARK = "-- star"
+
+
+def _compose(text: str) -> str:
+    """Prefix the shared staging-and-star CTEs to a query that asks for them.
+
+    A query marked ``-- star`` is a SELECT (or a continuation of the CTE list
+    starting with a comma) over the CTEs of ``_star.sql``.
+    """
+    if not text.startswith(STAR_MARK):
+        return text
+    return (SQL_DIR / "_star.sql").read_text().rstrip() + "\n" + text[len(STAR_MARK):].lstrip("\n")
+
+
 def queries() -> dict[str, str]:
     """Report name -> SQL text, for every ``.sql`` file beside this module."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: _compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -57,8 +57,14 @@ def duplicate_key_report(sources: dict[str, DataFrame], strict: bool = False) ->
 
 
 def required_columns() -> dict[str, tuple[str, ...]]:
-    """Columns staging requires, per source table."""
-    return {s.source: s.required for s in STAGING_BY_SOURCE.values() if s.required}
+    """Columns staging requires, per source table.
+
+    Order lines need a product too: staging drops a line without one (rather
+    than quarantining it), but the value is required all the same.
+    """
+    req = {s.source: s.required for s in STAGING_BY_SOURCE.values() if s.required}
+    req["order_items"] = ("product_id",) + req["order_items"]
+    return req
 
 
 def missing_required_report(sources: dict[str, DataFrame]) -> DataFrame:
