@@ -8,8 +8,8 @@
 * Heavy hitters are exact grouped counts with partial aggregation: each task
   holds one counter per distinct key it sees and spills beyond memory, so
   memory stays bounded however hot one product is.
-* Sampled revenue is a Bernoulli sample with the Horvitz-Thompson estimator
-  and its normal-approximation confidence interval.
+* Sampled revenue is a stratified Bernoulli sample (large prices taken whole)
+  with the Horvitz-Thompson estimator and a normal-approximation interval.
 """
 
 from __future__ import annotations
@@ -77,27 +77,37 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.005) -> DataFrame
 
 
 def sampled_monthly_revenue(
-    order_items: DataFrame, shop_orders: DataFrame, fraction: float = 0.1, seed: int = 7, z: float = 1.959964
+    order_items: DataFrame,
+    shop_orders: DataFrame,
+    fraction: float = 0.1,
+    seed: int = 7,
+    take_all_price: float = 10_000.0,
+    z: float = 1.959964,
 ) -> DataFrame:
-    """Monthly item revenue estimated from a Bernoulli sample of order lines.
+    """Monthly item revenue estimated from a sample of order lines, with a confidence interval.
 
-    Each line is kept with probability ``fraction``; the estimate is the sum of
-    sampled prices divided by ``fraction`` and its variance
-    ``(1 - f) / f**2 * sum(price**2)``.  Month is the order's purchase month;
-    lines of orders without a purchase time are not counted.
+    Prices are heavy-tailed, so lines priced at ``take_all_price`` or more form
+    a take-all stratum (always included, weight 1, no sampling error); every
+    other line is kept with probability ``fraction`` and weighted ``1/f``
+    (Horvitz-Thompson).  The variance of the sampled stratum is
+    ``(1 - f) / f**2 * sum(price**2)`` over sampled lines.  Month is the
+    order's purchase month; lines of orders without a purchase time are not
+    counted.
     """
     orders = shop_orders.where(F.col("order_purchase_timestamp").isNotNull()).groupBy("order_id").agg(
         F.min("order_purchase_timestamp").alias("ts")
     )
-    sample = order_items.where(F.col("price").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    certain = F.col("price") >= F.lit(take_all_price)
+    sample = order_items.where(F.col("price").isNotNull()).where(certain | (F.rand(seed) < F.lit(fraction)))
     f = F.lit(fraction)
+    sampled_price = F.when(certain, F.lit(0.0)).otherwise(F.col("price"))
     est = (
         sample.join(orders, "order_id")
         .groupBy(month_start("ts").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("sampled_lines"),
-            (F.sum("price") / f).alias("revenue_estimate"),
-            ((F.lit(1.0) - f) / (f * f) * F.sum(F.col("price") * F.col("price"))).alias("var"),
+            (F.sum(F.when(certain, F.col("price")).otherwise(0.0)) + F.sum(sampled_price) / f).alias("revenue_estimate"),
+            ((F.lit(1.0) - f) / (f * f) * F.sum(sampled_price * sampled_price)).alias("var"),
         )
     )
     half = F.lit(z) * F.sqrt("var")

@@ -14,7 +14,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +106,11 @@ def late_delivery_classifier(staging: dict[str, DataFrame], split_day: str = SPL
     return scored.select("order_id", vector_to_array("probability")[1].cast("double").alias("late_probability"))
 
 
+def _regressor():
+    """A shallow random forest: averaging many trees keeps it from overfitting small histories."""
+    return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=5, seed=11)
+
+
 def review_score_regressor(staging: dict[str, DataFrame], split_day: str = SPLIT_DAY) -> DataFrame:
     """Predicted review score (1 to 5) from the reviewed order's delivery experience."""
     orders = staging["stg_orders"].where(F.col("order_purchase_timestamp").isNotNull())
@@ -136,7 +141,7 @@ def review_score_regressor(staging: dict[str, DataFrame], split_day: str = SPLIT
     numeric = ["late_days", "is_late", "not_delivered", "delivery_days", "est_days", "n_lines", "items_value", "freight", "n_sellers"]
     stages = _indexed(["order_status"]) + [
         VectorAssembler(inputCols=numeric + ["order_status_oh"], outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=11),
+        _regressor(),
     ]
     split = F.col("order_purchase_timestamp") < F.lit(split_day).cast("timestamp_ntz")
     model = Pipeline(stages=stages).fit(ex.where(split))

@@ -55,7 +55,8 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> D
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}") for c in rest])
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_instant(col: str):
@@ -64,12 +65,12 @@ def utc_instant(col: str):
     Event-time operators need zoned timestamps; reading the wall clock as UTC
     keeps hour windows aligned to wall-clock hours whatever the session zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, F.col(col)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(col)))
 
 
 def wall_clock(col: str):
     """Inverse of :func:`utc_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(col)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(col)), _epoch_ntz())
 
 
 def _write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:
