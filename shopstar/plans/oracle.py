@@ -13,17 +13,23 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 STAR_MARK = "-- star"
+COUNTS_MARK = "-- star counts"
 
 
 def _compose(text: str) -> str:
     """Prefix the shared staging-and-star CTEs to a query that asks for them.
 
     A query marked ``-- star`` is a SELECT (or a continuation of the CTE list
-    starting with a comma) over the CTEs of ``_star.sql``.
+    starting with a comma) over the CTEs of ``_star.sql``; ``-- star counts``
+    adds the per-table row counts of ``_counts.sql``.
     """
     if not text.startswith(STAR_MARK):
         return text
-    return (SQL_DIR / "_star.sql").read_text().rstrip() + "\n" + text[len(STAR_MARK):].lstrip("\n")
+    prelude = (SQL_DIR / "_star.sql").read_text().rstrip() + "\n"
+    if text.startswith(COUNTS_MARK):
+        prelude += (SQL_DIR / "_counts.sql").read_text().rstrip() + "\n"
+        return prelude + text[len(COUNTS_MARK):].lstrip("\n")
+    return prelude + text[len(STAR_MARK):].lstrip("\n")
 
 
 def queries() -> dict[str, str]:
