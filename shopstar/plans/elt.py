@@ -151,11 +151,16 @@ def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None
 
 
 def load_staging(
-    spark: SparkSession, out: str, prev: Warehouse | None, opts: RunOptions
+    spark: SparkSession,
+    out: str,
+    prev: Warehouse | None,
+    opts: RunOptions,
+    landed: dict[str, int] | None = None,
 ) -> list[tuple[str, int, int, int]]:
     """Merge the landed batch into staging, table by table in dependency order.
 
     Returns (table_name, staged, quarantined, dropped) per staging table.
+    ``landed`` (rows per landing table, if already counted) saves a count.
     """
     wh = Warehouse(spark, out)
     products = wh.table("landing", "products")
@@ -181,10 +186,12 @@ def load_staging(
         if name == "stg_order_items":
             dropped_rows = prepared.where(F.col("_status") == DROPPED).drop("_status")
             _write(dropped_rows, wh.path("dropped", name))
-        batch_rows = batch.count()
+        batch_rows = landed[spec.source] if landed else batch.count()
         prepared_rows = sum(by_status.values())
         dropped = batch_rows - prepared_rows + by_status.get(DROPPED, 0)
-        return (name, wh.staging(name).count(), by_status.get(QUARANTINED, 0), dropped)
+        # Without a stored table the staged rows are exactly the accepted ones.
+        staged_rows = n_accepted if stored is None else wh.staging(name).count()
+        return (name, staged_rows, by_status.get(QUARANTINED, 0), dropped)
 
     # Staging tables do not read each other, so all nine build together.
     return _parallel([lambda n=n: build(n) for n in STAGING_ORDER])
@@ -217,7 +224,6 @@ def transform(
         _write(df, wh.path("star", name))
         return (name, wh.star(name).count(), 0)
 
-    report += _parallel([lambda n=n, d=d: copy_fixed(n, d) for n, d in fixed.items()])
 
     dim_inputs = {
         "dim_customer": wh.staging("stg_customers"),
@@ -230,16 +236,23 @@ def transform(
         _write(S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode, small(n, old is not None)), wh.path("star", name))
         return (name, wh.star(name).count(), 0)
 
-    report += _parallel([lambda n=n, r=r: build_dim(n, r) for n, r in dim_inputs.items()])
+    # The calendar, the status list and the three dimensions are independent.
+    report += _parallel(
+        [lambda n=n, d=d: copy_fixed(n, d) for n, d in fixed.items()]
+        + [lambda n=n, r=r: build_dim(n, r) for n, r in dim_inputs.items()]
+    )
 
     def build_fact(name: str, resolved: DataFrame) -> tuple[str, int, int]:
         work = f"{out}/_work/resolve/{name}"
-        res = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok").drop("_ok")
+        res = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok")
+        by_ok = {r["_ok"]: r["count"] for r in res.groupBy("_ok").count().collect()}
+        res = res.drop("_ok")
+        n_ok, n_bad = by_ok.get(True, 0), by_ok.get(False, 0)
         old = stored(name)
-        n_ok = res.where(F.col("_reason").isNull()).count() if old is not None else 0
         _write(S.merge_fact(name, res, old, opts.run_ts, small(n_ok, old is not None)), wh.path("star", name))
         _write(S.rejected(name, res), wh.path("rejects", name))
-        return (name, wh.star(name).count(), wh.table("rejects", name).count())
+        # Without a stored fact the fact rows are exactly the resolved ones.
+        return (name, n_ok if old is None else wh.star(name).count(), n_bad)
 
     report.append(
         build_fact(
@@ -296,7 +309,7 @@ def run_elt(
         if mark is None and not full:
             mark = previous.mark()
     landed = land(spark, sources, out, None if (previous is None or full) else mark_text(mark))
-    staged = load_staging(spark, out, previous, opts)
+    staged = load_staging(spark, out, previous, opts, landed)
     starred = transform(spark, out, previous, opts)
     commit(spark, out, opts)
     rows = (
