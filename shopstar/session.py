@@ -25,3 +25,28 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/shopstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings for running the warehouse at scale.  Adaptive execution
+# re-plans joins from measured sizes (a side is broadcast only once it is
+# known to be small), coalesces small shuffle partitions and splits skewed
+# ones (one seller holds about a tenth of all order lines, one product a few
+# percent).  Independent table builds run as concurrent jobs, so the fair
+# scheduler shares executors between them.  Streaming deduplication keeps its
+# keys in RocksDB, off the JVM heap.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.ansi.enabled": "true",
+    "spark.scheduler.mode": "FAIR",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
