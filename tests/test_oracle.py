@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from shopstar import jobs
@@ -63,7 +65,7 @@ def test_every_sql_file_has_a_query():
     assert set(oracle.queries()) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder_name", os.environ.get("ORACLE_FOLDERS", "odd,sf0.01").split(","))
 @pytest.mark.parametrize("name", sorted(oracle.queries()))
 def test_query_matches_sql(spark, data_root, folder_name, name):
     import os
