@@ -133,18 +133,21 @@ def _ts_text(run_ts) -> str:
     return run_ts.isoformat(sep=" ") if isinstance(run_ts, _dt.datetime) else str(run_ts)
 
 
-def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None) -> dict[str, int]:
+def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None, until=None) -> dict[str, int]:
     """Extract the batch and replace the landing tables with it; returns rows per table.
 
     Orders are landed first and children are semi-joined to the *landed*
     orders, so a source that changes during the run cannot yield children of
-    orders that were not extracted.
+    orders that were not extracted.  ``until`` bounds the batch from above
+    (a backfill window).
     """
     wh = Warehouse(spark, out)
-    first = [(t, sources[t]) for t in MASTER_TABLES] + [("shop_orders", new_orders(sources["shop_orders"], mark))]
+    orders = new_orders(sources["shop_orders"], mark, until)
+    first = [(t, sources[t]) for t in MASTER_TABLES] + [("shop_orders", orders)]
     _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in first])
     landed_orders = wh.table("landing", "shop_orders")
-    children = [(t, sources[t] if mark is None else children_of(sources[t], landed_orders)) for t in CHILD_TABLES]
+    windowed = mark is not None or until is not None
+    children = [(t, children_of(sources[t], landed_orders) if windowed else sources[t]) for t in CHILD_TABLES]
     _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in children])
     counts = _parallel([lambda t=t: wh.table("landing", t).count() for t in SOURCE_TABLES])
     return dict(zip(SOURCE_TABLES, counts))
@@ -292,13 +295,15 @@ def run_elt(
     opts: RunOptions | None = None,
     mark=None,
     full: bool = False,
+    until=None,
 ) -> DataFrame:
     """One warehouse run: (layer, table_name, rows) for every table written.
 
     With ``prev`` the run is incremental from the mark stored there (or from
     an explicit, earlier ``mark`` to re-extract late data; the merges make that
     safe); ``full=True`` re-extracts everything into the stored warehouse.
-    Without ``prev``, everything is loaded into empty staging.
+    Without ``prev``, everything is loaded into empty staging.  ``until``
+    extracts only orders purchased before it (and their children).
     """
     opts = opts or RunOptions()
     if prev is not None and prev.rstrip("/") == out.rstrip("/"):
@@ -308,7 +313,7 @@ def run_elt(
         previous = Warehouse(spark, prev)
         if mark is None and not full:
             mark = previous.mark()
-    landed = land(spark, sources, out, None if (previous is None or full) else mark_text(mark))
+    landed = land(spark, sources, out, None if (previous is None or full) else mark_text(mark), until)
     staged = load_staging(spark, out, previous, opts, landed)
     starred = transform(spark, out, previous, opts)
     commit(spark, out, opts)
@@ -327,3 +332,56 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     rows += [("staging", t, wh.staging(t).count()) for t in STAGING_ORDER]
     rows += [("star", t, wh.star(t).count()) for t in STAR_TABLES]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
+
+
+def purchase_days(shop_orders: DataFrame) -> list[_dt.date]:
+    """Distinct purchase days, ascending (at most one value per calendar day)."""
+    day = F.to_date("order_purchase_timestamp").alias("day")
+    rows = shop_orders.where(F.col("order_purchase_timestamp").isNotNull()).select(day).distinct().orderBy("day")
+    return [r["day"] for r in rows.collect()]
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a warehouse folder this process wrote earlier in the same backfill."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def backfill_by_day(
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    root: str,
+    first_run_ts: str = "2024-01-01 00:00:00",
+    opts: RunOptions | None = None,
+    keep_intermediate: bool = False,
+) -> str:
+    """Build a warehouse by one incremental run per purchase day, in day order.
+
+    Run ``k`` (run time ``first_run_ts`` plus ``k`` seconds) extracts the
+    orders of day ``k`` -- everything after the mark the previous run stored
+    and before the next day -- with their children and the master tables in
+    full.  Orders without a purchase time, and children of unknown orders,
+    never fall in a window.  Each run writes ``<root>/run-<k>``; a run's
+    predecessor, which this backfill itself wrote, is removed once the run
+    has committed unless ``keep_intermediate``.  Returns the last folder.
+    """
+    opts = opts or RunOptions()
+    start = _dt.datetime.fromisoformat(first_run_ts)
+    prev = None
+    for k, day in enumerate(purchase_days(sources["shop_orders"])):
+        out = f"{root.rstrip('/')}/run-{k:05d}"
+        until = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time())
+        run_opts = RunOptions(
+            run_ts=(start + _dt.timedelta(seconds=k)).isoformat(sep=" "),
+            calendar=opts.calendar,
+            dim_mode=opts.dim_mode,
+            broadcast_rows=opts.broadcast_rows,
+        )
+        run_elt(spark, sources, out, prev=prev, opts=run_opts, until=until)
+        if prev is not None and not keep_intermediate:
+            _remove_own_folder(spark, prev)
+        prev = out
+    if prev is None:
+        raise ValueError("no order has a purchase time")
+    return prev

@@ -46,11 +46,18 @@ def mark_text(mark: str | _dt.datetime | None) -> str | None:
     return mark.isoformat(sep=" ", timespec="microseconds")
 
 
-def new_orders(shop_orders: DataFrame, mark) -> DataFrame:
-    """Orders purchased strictly after ``mark``; every order when ``mark`` is None."""
-    if mark is None:
-        return shop_orders
-    return shop_orders.where(F.col("order_purchase_timestamp") > ts_literal(mark_text(mark)))
+def new_orders(shop_orders: DataFrame, mark, until=None) -> DataFrame:
+    """Orders purchased strictly after ``mark`` (and strictly before ``until``, if given).
+
+    With neither bound every order is new.  An upper bound bounds the batch of
+    a backfill run; a null purchase time never falls inside a bounded window.
+    """
+    ts = F.col("order_purchase_timestamp")
+    if mark is not None:
+        shop_orders = shop_orders.where(ts > ts_literal(mark_text(mark)))
+    if until is not None:
+        shop_orders = shop_orders.where(ts < ts_literal(mark_text(until)))
+    return shop_orders
 
 
 def children_of(child: DataFrame, orders: DataFrame) -> DataFrame:
