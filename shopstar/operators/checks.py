@@ -20,17 +20,21 @@ def key_text(keys: Sequence[str]) -> Column:
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by two or more rows: ``copies`` and ``distinct_rows``.
 
-    Rows are first grouped on all columns (nulls compare equal, repeats
-    collapse map-side), then on the key, so a hot key is pre-aggregated before
-    the second shuffle.
+    Copies are counted on the key columns alone, so the full shuffle moves
+    keys, not rows.  Only rows of repeated keys (normally a small share) are
+    then grouped on all their columns (nulls compare equal) to count the
+    distinct rows among them.
     """
     keys = list(keys)
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy(*keys)
-        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("copies") > 1)
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    distinct_rows = (
+        df.join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
+    return repeated.join(distinct_rows, keys)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
