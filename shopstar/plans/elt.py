@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import ts_literal
-from ..tables import CHILD_TABLES, MASTER_TABLES, SOURCE_TABLES, STAGING_ORDER, STAGING_SPECS
+from ..tables import CHILD_TABLES, MASTER_TABLES, ORDER_STATUSES, SOURCE_TABLES, STAGING_ORDER, STAGING_SPECS
 from . import star as S
 from .extract import children_of, high_water_mark, mark_text, new_orders
 from .staging import ACCEPTED, CONFLICT, DROPPED, QUARANTINED, merge_staging, prepare, quarantine_rows
@@ -99,6 +99,7 @@ class RunOptions:
     calendar: S.Calendar = S.Calendar()
     dim_mode: str = "scd1"
     broadcast_rows: int = BROADCAST_ROWS
+    statuses: tuple[tuple[str, str], ...] = ORDER_STATUSES
 
 
 def _parallel(fns, workers: int = 9) -> list:
@@ -221,7 +222,7 @@ def transform(
     if prev is not None:
         fixed = {"dim_date": prev.star("dim_date"), "dim_order_status": prev.star("dim_order_status")}
     else:
-        fixed = {"dim_date": S.dim_date(spark, opts.calendar), "dim_order_status": S.dim_order_status(spark, opts.run_ts)}
+        fixed = {"dim_date": S.dim_date(spark, opts.calendar), "dim_order_status": S.dim_order_status(spark, opts.run_ts, opts.statuses)}
 
     def copy_fixed(name: str, df: DataFrame) -> tuple[str, int, int]:
         _write(df, wh.path("star", name))
@@ -377,6 +378,7 @@ def backfill_by_day(
             calendar=opts.calendar,
             dim_mode=opts.dim_mode,
             broadcast_rows=opts.broadcast_rows,
+            statuses=opts.statuses,
         )
         run_elt(spark, sources, out, prev=prev, opts=run_opts, until=until)
         if prev is not None and not keep_intermediate:

@@ -44,12 +44,18 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema) -> DataFrame:
-    """The current table of an epoch-partitioned sink: each key's row from its latest epoch."""
+def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema, from_epoch: int | None = None) -> DataFrame:
+    """The current table of an epoch-partitioned sink: each key's row from its latest epoch.
+
+    ``from_epoch`` skips older epochs (partition pruning), for sinks whose
+    epoch ``from_epoch`` holds a full snapshot.
+    """
     try:
         df = spark.read.parquet(sink)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if from_epoch is not None:
+        df = df.where(F.col("epoch") >= from_epoch)
     rest = [c for c in df.columns if c not in keys and c != "epoch"]
     best = F.max_by(F.struct(*rest), "epoch").alias("_r")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}") for c in rest])
@@ -78,15 +84,36 @@ def _write_epoch(df: DataFrame, sink: str, epoch_id: int) -> None:
 
 
 class StagingStream:
-    """Merge each micro-batch of a source table into its staging table."""
+    """Merge each micro-batch of a source table into its staging table.
 
-    def __init__(self, spark: SparkSession, name: str, root: str, products: DataFrame | None = None):
+    Each micro-batch stores only the merged rows of the keys it touched.
+    Every ``snapshot_every`` micro-batches it stores the whole current table
+    instead and records that epoch, so finding the current table reads the
+    latest snapshot plus at most ``snapshot_every`` small deltas, however long
+    the stream has run.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        root: str,
+        products: DataFrame | None = None,
+        snapshot_every: int = 20,
+    ):
         self.spark, self.spec, self.root, self.products = spark, STAGING_SPECS[name], root, products
         self.sink, self.quarantine, self.dropped = f"{root}/table", f"{root}/quarantine", f"{root}/dropped"
+        self.snapshots, self.snapshot_every = f"{root}/snapshots", snapshot_every
+
+    def _last_snapshot(self) -> int | None:
+        try:
+            return self.spark.read.parquet(self.snapshots).agg(F.max("epoch")).first()[0]
+        except AnalysisException:
+            return None
 
     def current(self) -> DataFrame:
         """The staging table as of the last committed micro-batch."""
-        return latest_per_key(self.spark, self.sink, list(self.spec.key), self._schema())
+        return latest_per_key(self.spark, self.sink, list(self.spec.key), self._schema(), self._last_snapshot())
 
     def _schema(self):
         probe = merge_staging(self.spec, self._empty_batch(), None, "2000-01-01 00:00:00")
@@ -106,8 +133,13 @@ class StagingStream:
             raise ValueError(f"{spec.source}: a key holds different rows in micro-batch {epoch_id}")
         accepted = prepared.where(F.col("_status") == ACCEPTED)
         keys = list(spec.key)
-        stored = self.current().join(accepted.select(*keys), keys, "left_semi")
+        snapshot = epoch_id > 0 and epoch_id % self.snapshot_every == 0
+        current = self.current()
+        stored = current if snapshot else current.join(accepted.select(*keys), keys, "left_semi")
         _write_epoch(merge_staging(spec, accepted, stored, run_ts), self.sink, epoch_id)
+        if snapshot:
+            marker = self.spark.createDataFrame([(epoch_id,)], "epoch long")
+            marker.write.mode("overwrite").parquet(f"{self.snapshots}/at={epoch_id}")
         _write_epoch(quarantine_rows(spec, prepared, run_ts), self.quarantine, epoch_id)
         if spec.name == "stg_order_items":
             _write_epoch(prepared.where(F.col("_status") == DROPPED).drop("_status"), self.dropped, epoch_id)

@@ -71,3 +71,14 @@ def test_aggregating_streams_equal_batch(spark, odd):
     late = F.datediff(F.to_date("order_delivered_customer_date"), "order_estimated_delivery_date")
     exp = src["shop_orders"].where(late > 0).select("order_id", late.alias("days_late")).distinct()
     assert _same(alerts, exp)
+
+
+def test_staging_stream_snapshots_bound_the_history(spark, odd):
+    folder = _split_source(spark, odd, "shop_orders", parts=4)
+    root = new_scratch_dir(spark, "test-stream")
+    stream = streams.StagingStream(spark, "stg_orders", root, snapshot_every=2)
+    out = stream.run(streams.read_table_stream(spark, folder, "shop_orders", max_files_per_trigger=1))
+    assert stream._last_snapshot() == 2
+    cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+            "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    assert _same(out.select(*cols), jobs.stg_orders(spark, odd).select(*cols))
