@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import approx, learn, reports, validation
-from .plans.elt import RunOptions, Warehouse, run_elt, table_counts
+from .plans.elt import STAR_TABLES, RunOptions, Warehouse, land, load_staging, run_elt, table_counts
 from .plans.extract import extract, extract_to_csv, extracted_rows_per_order, high_water_mark
 from .session import new_scratch_dir
 from .sources.csv_extract import read_csv, write_csv
 from .sources.parquet import read_sources
-from .tables import SOURCE_TABLES, STAGING_ORDER
+from .tables import STAGING_ORDER
 
 RUN_TS = "2024-01-01 00:00:00"
 INCREMENTAL_MARK = "2023-06-01 00:00:00"
@@ -64,7 +64,7 @@ def elt_replay_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     run_elt(spark, read_sources(spark, source_dir), out, prev=first.root, opts=RunOptions(run_ts=run_ts2), full=True)
     second = Warehouse(spark, out)
     rows = []
-    for layer, names in (("staging", STAGING_ORDER), ("star", reports_star_tables())):
+    for layer, names in (("staging", STAGING_ORDER), ("star", STAR_TABLES)):
         for t in names:
             before = first.table(layer, t).count()
             after_df = second.table(layer, t)
@@ -77,16 +77,8 @@ def elt_replay_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, touched bigint")
 
 
-def reports_star_tables():
-    from .plans.elt import STAR_TABLES
-
-    return STAR_TABLES
-
-
 def load_staging_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged, quarantined and dropped rows per staging table of a first load."""
-    from .plans.elt import land, load_staging
-
     out = new_scratch_dir(spark, "warehouse")
     opts = RunOptions(run_ts=RUN_TS)
     land(spark, read_sources(spark, source_dir), out)
@@ -96,8 +88,6 @@ def load_staging_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transform_star_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and unresolved staged rows per star table, built from a first load's staging."""
-    from .plans.elt import STAR_TABLES
-
     wh = full_load(spark, source_dir)
     rows = []
     for t in STAR_TABLES:
@@ -382,9 +372,29 @@ def category_demand_forecast(spark, source_dir):
     return learn.category_demand_forecast(_star(spark, source_dir))
 
 
+def quarantine_summary(spark, source_dir):
+    """Rows a first load's staging refused, per table and reason."""
+    wh = full_load(spark, source_dir)
+    parts = [wh.table("quarantine", t) for t in STAGING_ORDER]
+    return reports.refused_rows_summary(_union_all(parts))
+
+
+def star_rejects_summary(spark, source_dir):
+    """Staged rows a first load's star left out, per fact and reason."""
+    wh = full_load(spark, source_dir)
+    parts = [wh.table("rejects", t) for t in ("fct_order", "fct_order_items", "fct_order_payments", "fct_order_reviews")]
+    return reports.left_out_rows_summary(_union_all(parts))
+
+
+def _union_all(parts):
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def warehouse_counts(spark, source_dir):
     """Rows per table of the stored full-load warehouse."""
     return table_counts(spark, full_load(spark, source_dir).root)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SOURCE_TABLES"]

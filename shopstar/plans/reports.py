@@ -452,3 +452,13 @@ def freight_ratio_by_category(star: dict[str, DataFrame]) -> DataFrame:
         "freight_ratio",
         F.when(F.col("price_total") != 0, F.col("freight_total") / F.col("price_total")).cast("double"),
     )
+
+
+def refused_rows_summary(quarantine: DataFrame) -> DataFrame:
+    """Rows staging refused, per staging table and reason."""
+    return quarantine.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def left_out_rows_summary(rejects: DataFrame) -> DataFrame:
+    """Staged rows the star left out, per fact table and reason."""
+    return rejects.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))

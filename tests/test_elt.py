@@ -132,3 +132,17 @@ def test_conflicting_order_rows_fail_the_run(spark, odd_sources):
     with pytest.raises(ValueError):
         run_elt(spark, bad, out)
     assert not Warehouse(spark, out).committed()
+
+
+def test_refusal_summaries_add_up(spark, odd):
+    from shopstar import jobs
+
+    q = {(r.table_name, r.reason): r.rows for r in jobs.quarantine_summary(spark, odd).collect()}
+    report = {r.table_name: r for r in jobs.load_staging_report(spark, odd).collect()}
+    for t, r in report.items():
+        assert sum(n for (tt, _), n in q.items() if tt == t) == r.quarantined
+    rej = {(r.table_name, r.reason): r.rows for r in jobs.star_rejects_summary(spark, odd).collect()}
+    star = {r.table_name: r.unresolved for r in jobs.transform_star_report(spark, odd).collect()}
+    for t in ("fct_order", "fct_order_items", "fct_order_payments", "fct_order_reviews"):
+        assert sum(n for (tt, _), n in rej.items() if tt == t) == star[t]
+    assert rej[("fct_order", "unknown status")] > 0
