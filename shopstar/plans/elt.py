@@ -185,11 +185,14 @@ def load_staging(
         staged = merge_staging(
             spec, accepted, stored, opts.run_ts, broadcast_batch=stored is not None and n_accepted <= opts.broadcast_rows
         )
-        _write(staged, wh.path("staging", name))
-        _write(quarantine_rows(spec, prepared, opts.run_ts), wh.path("quarantine", name))
+        writes = [
+            lambda: _write(staged, wh.path("staging", name)),
+            lambda: _write(quarantine_rows(spec, prepared, opts.run_ts), wh.path("quarantine", name)),
+        ]
         if name == "stg_order_items":
             dropped_rows = prepared.where(F.col("_status") == DROPPED).drop("_status")
-            _write(dropped_rows, wh.path("dropped", name))
+            writes.append(lambda: _write(dropped_rows, wh.path("dropped", name)))
+        _parallel(writes)
         batch_rows = landed[spec.source] if landed else batch.count()
         prepared_rows = sum(by_status.values())
         dropped = batch_rows - prepared_rows + by_status.get(DROPPED, 0)
@@ -253,8 +256,8 @@ def transform(
         res = res.drop("_ok")
         n_ok, n_bad = by_ok.get(True, 0), by_ok.get(False, 0)
         old = stored(name)
-        _write(S.merge_fact(name, res, old, opts.run_ts, small(n_ok, old is not None)), wh.path("star", name))
-        _write(S.rejected(name, res), wh.path("rejects", name))
+        merged = S.merge_fact(name, res, old, opts.run_ts, small(n_ok, old is not None))
+        _parallel([lambda: _write(merged, wh.path("star", name)), lambda: _write(S.rejected(name, res), wh.path("rejects", name))])
         # Without a stored fact the fact rows are exactly the resolved ones.
         return (name, n_ok if old is None else wh.star(name).count(), n_bad)
 
