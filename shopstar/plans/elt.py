@@ -25,6 +25,8 @@ extraction.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -55,18 +57,90 @@ STAR_TABLES = (
 BROADCAST_ROWS = 200_000
 
 
+# Layers whose tables are merged into on the next run.  They are written as
+# bucketed tables (hash-partitioned files on their merge key), so the next
+# run's merge reads the stored side in place and shuffles only the batch.
+VERSIONED_LAYERS = ("staging", "star")
+
+
+def bucket_keys(layer: str, name: str) -> tuple[str, ...] | None:
+    """The merge key a stored table is bucketed on, or None for plain Parquet."""
+    if layer == "staging":
+        return tuple(STAGING_SPECS[name].key)
+    if layer == "star" and name in S.DIMENSIONS:
+        return (S.DIMENSIONS[name][1],)
+    if layer == "star" and name in S.FACTS:
+        return (S.FACTS[name][0],)
+    return None
+
+
 class Warehouse:
-    """Read access to one warehouse folder."""
+    """Read and write access to one warehouse folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Staging and star tables live in ``<layer>/<name>/<attempt>``: every run
+    attempt writes its own location and ``_meta`` names the committed one, so
+    a restarted run never meets the files of a stopped attempt.  With
+    ``buckets > 0`` those tables are bucketed on their merge key and read
+    through the session catalog, which lets Spark use the bucketing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, attempt: str | None = None, buckets: int | None = None):
         self.spark, self.root = spark, root.rstrip("/")
+        self._attempt, self._buckets = attempt, buckets
+
+    def layout(self) -> tuple[str, int]:
+        if self._attempt is None or self._buckets is None:
+            m = self.meta()
+            if m is None:
+                raise ValueError(f"warehouse {self.root} has no committed run")
+            self._attempt, self._buckets = m["attempt"], m["buckets"]
+        return self._attempt, self._buckets
 
     def path(self, layer: str, name: str) -> str:
+        if layer in VERSIONED_LAYERS:
+            return f"{self.root}/{layer}/{name}/{self.layout()[0]}"
         return f"{self.root}/{layer}/{name}"
 
+    def _catalog_name(self, layer: str, name: str) -> str:
+        digest = hashlib.md5(self.path(layer, name).encode()).hexdigest()[:20]
+        return f"shopstar_{name}_{digest}"
+
     def table(self, layer: str, name: str) -> DataFrame:
+        keys = bucket_keys(layer, name) if layer in VERSIONED_LAYERS else None
+        if keys and self.layout()[1] > 0:
+            return self._bucketed(layer, name, keys)
         return self.spark.read.parquet(self.path(layer, name))
 
+    def _bucketed(self, layer: str, name: str, keys) -> DataFrame:
+        ident = self._catalog_name(layer, name)
+        if not self.spark.catalog.tableExists(ident):
+            location = self.path(layer, name)
+            schema = self.spark.read.parquet(location).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            by = ", ".join(f"`{k}`" for k in keys)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {ident} ({cols}) USING parquet "
+                f"CLUSTERED BY ({by}) INTO {self.layout()[1]} BUCKETS LOCATION '{location}'"
+            )
+        return self.spark.table(ident)
+
+    def write(self, layer: str, name: str, df: DataFrame, key_partitioned: bool = False) -> None:
+        """Write a table of this warehouse.
+
+        ``key_partitioned`` says ``df`` already comes partitioned by the
+        bucket key into the bucket count (a merge against a stored bucketed
+        table), so each task writes one bucket without another shuffle.
+        """
+        keys = bucket_keys(layer, name) if layer in VERSIONED_LAYERS else None
+        n = self.layout()[1]
+        if not keys or n <= 0:
+            _write(df, self.path(layer, name))
+            return
+        ident = self._catalog_name(layer, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        out = df if key_partitioned else df.repartition(n, *keys)
+        out.write.mode("overwrite").bucketBy(n, *keys).option("path", self.path(layer, name)).saveAsTable(ident)
+
     def staging(self, name: str) -> DataFrame:
         return self.table("staging", name)
 
@@ -93,6 +167,11 @@ class Warehouse:
         return m["mark"]
 
 
+def new_attempt(spark: SparkSession, out: str, opts: "RunOptions") -> Warehouse:
+    """A warehouse handle for one fresh write attempt into ``out``."""
+    return Warehouse(spark, out, attempt=f"a{uuid.uuid4().hex[:10]}", buckets=opts.buckets)
+
+
 @dataclass
 class RunOptions:
     run_ts: str = "2024-01-01 00:00:00"
@@ -100,6 +179,9 @@ class RunOptions:
     dim_mode: str = "scd1"
     broadcast_rows: int = BROADCAST_ROWS
     statuses: tuple[tuple[str, str], ...] = ORDER_STATUSES
+    # Buckets of staging and star tables (0: plain Parquet).  Size them so a
+    # bucket of the largest table holds a few hundred MB at the target scale.
+    buckets: int = 16
 
 
 def _parallel(fns, workers: int = 9) -> list:
@@ -134,7 +216,11 @@ def _ts_text(run_ts) -> str:
     return run_ts.isoformat(sep=" ") if isinstance(run_ts, _dt.datetime) else str(run_ts)
 
 
-def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None, until=None) -> dict[str, int]:
+def _attempt(spark: SparkSession, out, opts: RunOptions) -> Warehouse:
+    return out if isinstance(out, Warehouse) else new_attempt(spark, out, opts)
+
+
+def land(spark: SparkSession, sources: dict[str, DataFrame], out, mark=None, until=None) -> dict[str, int]:
     """Extract the batch and replace the landing tables with it; returns rows per table.
 
     Orders are landed first and children are semi-joined to the *landed*
@@ -142,7 +228,7 @@ def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None
     orders that were not extracted.  ``until`` bounds the batch from above
     (a backfill window).
     """
-    wh = Warehouse(spark, out)
+    wh = out if isinstance(out, Warehouse) else Warehouse(spark, out)
     orders = new_orders(sources["shop_orders"], mark, until)
     first = [(t, sources[t]) for t in MASTER_TABLES] + [("shop_orders", orders)]
     _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in first])
@@ -156,7 +242,7 @@ def land(spark: SparkSession, sources: dict[str, DataFrame], out: str, mark=None
 
 def load_staging(
     spark: SparkSession,
-    out: str,
+    out,
     prev: Warehouse | None,
     opts: RunOptions,
     landed: dict[str, int] | None = None,
@@ -165,14 +251,15 @@ def load_staging(
 
     Returns (table_name, staged, quarantined, dropped) per staging table.
     ``landed`` (rows per landing table, if already counted) saves a count.
+    ``out`` is a folder or the handle of the current write attempt.
     """
-    wh = Warehouse(spark, out)
+    wh = _attempt(spark, out, opts)
     products = wh.table("landing", "products")
 
     def build(name: str) -> tuple[str, int, int, int]:
         spec = STAGING_SPECS[name]
         batch = wh.table("landing", spec.source)
-        work = f"{out}/_work/prepare/{name}"
+        work = f"{wh.root}/_work/prepare/{name}"
         prepared = _write_read(
             spark, prepare(spec, batch, products if name == "stg_order_items" else None), work, "_status"
         )
@@ -186,7 +273,7 @@ def load_staging(
             spec, accepted, stored, opts.run_ts, broadcast_batch=stored is not None and n_accepted <= opts.broadcast_rows
         )
         writes = [
-            lambda: _write(staged, wh.path("staging", name)),
+            lambda: wh.write("staging", name, staged, key_partitioned=stored is not None),
             lambda: _write(quarantine_rows(spec, prepared, opts.run_ts), wh.path("quarantine", name)),
         ]
         if name == "stg_order_items":
@@ -205,14 +292,14 @@ def load_staging(
 
 
 def transform(
-    spark: SparkSession, out: str, prev: Warehouse | None, opts: RunOptions
+    spark: SparkSession, out, prev: Warehouse | None, opts: RunOptions
 ) -> list[tuple[str, int, int]]:
     """Build the star from all of staging: dimensions, then orders, then their children.
 
     Returns (table_name, rows, unresolved) per star table.  Dimensions are
     written before any fact, so they stay even if a fact build fails.
     """
-    wh = Warehouse(spark, out)
+    wh = _attempt(spark, out, opts)
     report = []
 
     def stored(name):
@@ -228,7 +315,7 @@ def transform(
         fixed = {"dim_date": S.dim_date(spark, opts.calendar), "dim_order_status": S.dim_order_status(spark, opts.run_ts, opts.statuses)}
 
     def copy_fixed(name: str, df: DataFrame) -> tuple[str, int, int]:
-        _write(df, wh.path("star", name))
+        wh.write("star", name, df)
         return (name, wh.star(name).count(), 0)
 
 
@@ -240,7 +327,8 @@ def transform(
     def build_dim(name: str, rows: DataFrame) -> tuple[str, int, int]:
         old = stored(name)
         n = rows.count() if old is not None else 0
-        _write(S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode, small(n, old is not None)), wh.path("star", name))
+        built = S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode, small(n, old is not None))
+        wh.write("star", name, built, key_partitioned=old is not None)
         return (name, wh.star(name).count(), 0)
 
     # The calendar, the status list and the three dimensions are independent.
@@ -250,14 +338,19 @@ def transform(
     )
 
     def build_fact(name: str, resolved: DataFrame) -> tuple[str, int, int]:
-        work = f"{out}/_work/resolve/{name}"
+        work = f"{wh.root}/_work/resolve/{name}"
         res = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok")
         by_ok = {r["_ok"]: r["count"] for r in res.groupBy("_ok").count().collect()}
         res = res.drop("_ok")
         n_ok, n_bad = by_ok.get(True, 0), by_ok.get(False, 0)
         old = stored(name)
         merged = S.merge_fact(name, res, old, opts.run_ts, small(n_ok, old is not None))
-        _parallel([lambda: _write(merged, wh.path("star", name)), lambda: _write(S.rejected(name, res), wh.path("rejects", name))])
+        _parallel(
+            [
+                lambda: wh.write("star", name, merged, key_partitioned=old is not None),
+                lambda: _write(S.rejected(name, res), wh.path("rejects", name)),
+            ]
+        )
         # Without a stored fact the fact rows are exactly the resolved ones.
         return (name, n_ok if old is None else wh.star(name).count(), n_bad)
 
@@ -279,11 +372,13 @@ def transform(
     return report
 
 
-def commit(spark: SparkSession, out: str, opts: RunOptions) -> None:
-    """Record the mark for the next run; this last write commits the warehouse."""
-    wh = Warehouse(spark, out)
+def commit(spark: SparkSession, wh: Warehouse, opts: RunOptions) -> None:
+    """Record the mark and the attempt's layout; this last write commits the warehouse."""
+    attempt, buckets = wh.layout()
     meta = high_water_mark(wh.staging("stg_orders")).select(
         "mark",
+        F.lit(attempt).alias("attempt"),
+        F.lit(buckets).alias("buckets"),
         ts_literal(opts.run_ts).alias("run_ts"),
         F.lit(opts.calendar.start).alias("calendar_start"),
         F.lit(opts.calendar.days).alias("calendar_days"),
@@ -317,10 +412,11 @@ def run_elt(
         previous = Warehouse(spark, prev)
         if mark is None and not full:
             mark = previous.mark()
-    landed = land(spark, sources, out, None if (previous is None or full) else mark_text(mark), until)
-    staged = load_staging(spark, out, previous, opts, landed)
-    starred = transform(spark, out, previous, opts)
-    commit(spark, out, opts)
+    wh = new_attempt(spark, out, opts)
+    landed = land(spark, sources, wh, None if (previous is None or full) else mark_text(mark), until)
+    staged = load_staging(spark, wh, previous, opts, landed)
+    starred = transform(spark, wh, previous, opts)
+    commit(spark, wh, opts)
     rows = (
         [("landing", t, n) for t, n in landed.items()]
         + [("staging", t, n) for t, n, _, _ in staged]
