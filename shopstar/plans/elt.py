@@ -212,10 +212,6 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _ts_text(run_ts) -> str:
-    return run_ts.isoformat(sep=" ") if isinstance(run_ts, _dt.datetime) else str(run_ts)
-
-
 def _attempt(spark: SparkSession, out, opts: RunOptions) -> Warehouse:
     return out if isinstance(out, Warehouse) else new_attempt(spark, out, opts)
 

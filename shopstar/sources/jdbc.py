@@ -18,7 +18,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..tables import CHILD_TABLES, SOURCE_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
+from ..tables import CHILD_TABLES, SOURCE_KEYS, SOURCE_TABLES
 from .parquet import conform_to_schema
 
 HEX_DIGITS = "0123456789abcdef"
@@ -69,7 +69,3 @@ def read_table(
 def read_tables(spark, url, properties, mark=None, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
     """All nine tables: master tables in full, order tables newer than ``mark``."""
     return {t: read_table(spark, url, t, properties, mark) for t in tables}
-
-
-def declared_columns(table: str) -> list[str]:
-    return [f.name for f in SOURCE_SCHEMAS[table].fields]

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from shopstar.plans.staging import prepare, stage
 from shopstar.tables import STAGING_SPECS
 
