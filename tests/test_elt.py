@@ -146,3 +146,16 @@ def test_refusal_summaries_add_up(spark, odd):
     for t in ("fct_order", "fct_order_items", "fct_order_payments", "fct_order_reviews"):
         assert sum(n for (tt, _), n in rej.items() if tt == t) == star[t]
     assert rej[("fct_order", "unknown status")] > 0
+
+
+def test_committed_warehouse_reads_from_a_fresh_catalog(spark, first_run):
+    out, counts = first_run
+    before = {t: Warehouse(spark, out).staging(t).count() for t in STAGING_ORDER}
+    for t in spark.catalog.listTables():
+        if t.name.startswith("shopstar_"):
+            spark.sql(f"DROP TABLE IF EXISTS {t.name}")
+    wh = Warehouse(spark, out)
+    assert {t: wh.staging(t).count() for t in STAGING_ORDER} == before
+    grouped = wh.staging("stg_order_items").groupBy("order_id", "order_item_id").count()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, "a grouping on the bucket key must not shuffle"
