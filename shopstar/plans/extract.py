@@ -19,16 +19,6 @@ from ..sources.csv_extract import read_csv, write_csv
 from ..tables import CHILD_TABLES, MASTER_TABLES, SOURCE_TABLES
 
 
-def staged_orders(shop_orders: DataFrame) -> DataFrame:
-    """Orders staging accepts for the mark: all four required values present."""
-    return shop_orders.where(
-        F.col("order_id").isNotNull()
-        & F.col("customer_id").isNotNull()
-        & F.col("order_status").isNotNull()
-        & F.col("order_purchase_timestamp").isNotNull()
-    )
-
-
 def high_water_mark(stg_orders: DataFrame) -> DataFrame:
     """One row, ``mark``: the largest purchase time, or null when there is none."""
     return stg_orders.agg(F.max("order_purchase_timestamp").cast("timestamp_ntz").alias("mark"))

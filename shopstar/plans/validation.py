@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import conform
 from ..operators.checks import duplicate_keys, key_text, null_counts, orphans, violation_counts
 from ..operators.dedup import first_per_key
-from ..plans.extract import staged_orders
+from ..plans.staging import ACCEPTED, prepare
 from ..plans.star import Calendar
 from ..tables import (
     DATED_COLUMNS,
@@ -25,6 +25,7 @@ from ..tables import (
     SOURCE_REFERENCES,
     SOURCE_TABLES,
     STAGING_BY_SOURCE,
+    STAGING_SPECS,
 )
 
 
@@ -126,12 +127,8 @@ STATUS_CODES = tuple(code for code, _ in ORDER_STATUSES)
 
 def unknown_status_orders(sources: dict[str, DataFrame], codes=STATUS_CODES) -> DataFrame:
     """Staged orders whose status is none of ``codes``, with their child row counts."""
-    orders = (
-        staged_orders(sources["shop_orders"])
-        .where(~F.col("order_status").isin(*codes))
-        .select("order_id", "order_status")
-        .distinct()
-    )
+    staged = prepare(STAGING_SPECS["stg_orders"], sources["shop_orders"]).where(F.col("_status") == ACCEPTED)
+    orders = staged.where(~F.col("order_status").isin(*codes)).select("order_id", "order_status")
     out = orders
     for t, name in (("order_items", "items"), ("order_payments", "payments"), ("order_reviews", "reviews")):
         counts = (
