@@ -96,12 +96,23 @@ def test_split_load_equals_full_load(spark, sf001):
     assert Warehouse(spark, run1).mark() < b.mark()
     # Children of orders without a purchase time can only arrive with a full load.
     timeless = src["shop_orders"].where(F.col("order_purchase_timestamp").isNull()).select("order_id")
+    # A review id covering orders on both sides of the split takes the later batch's row.
+    split = F.lit("2023-01-01 00:00:00").cast("timestamp_ntz")
+    sides = src["order_reviews"].join(src["shop_orders"].select("order_id", "order_purchase_timestamp"), "order_id")
+    spanning = (
+        sides.groupBy("review_id")
+        .agg(F.count_if(F.col("order_purchase_timestamp") <= split).alias("early"),
+             F.count_if(F.col("order_purchase_timestamp") > split).alias("late"))
+        .where("early > 0 AND late > 0")
+        .select("review_id")
+    )
     for t in STAGING_ORDER:
-        if t == "stg_order_reviews":
-            continue
         x, y = _comparable(a.staging(t)), _comparable(b.staging(t))
         if "order_id" in x.columns and t != "stg_orders":
-            x = x.join(timeless, "order_id", "left_anti")
+            x = x.join(timeless, "order_id", "left_anti").select(*y.columns)
+        if t == "stg_order_reviews":
+            x = x.join(spanning, "review_id", "left_anti").select(*y.columns)
+            y = y.join(spanning, "review_id", "left_anti").select(*y.columns)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, t
     for t in STAR_TABLES:
         if t == "fct_order_reviews" or t == "dim_order_status":
