@@ -7,21 +7,33 @@ never under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails if the session names none."""
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    A cluster session must name one.  A local-mode session (one machine, so
+    a local folder is shared by every task) without one gets a fresh
+    temporary folder, kept for the life of the application.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        app = spark.sparkContext.applicationId
+        root = _local_roots.setdefault(app, tempfile.mkdtemp(prefix="shopstar-"))
     return root.rstrip("/")
 
 
+_local_roots: dict[str, str] = {}
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/shopstar/{purpose}-{uuid.uuid4().hex[:12]}"
