@@ -16,7 +16,7 @@ STAR_MARK = "-- star"
 COUNTS_MARK = "-- star counts"
 
 
-def _compose(text: str) -> str:
+def compose(text: str) -> str:
     """Prefix the shared staging-and-star CTEs to a query that asks for them.
 
     A query marked ``-- star`` is a SELECT (or a continuation of the CTE list
@@ -34,4 +34,4 @@ def _compose(text: str) -> str:
 
 def queries() -> dict[str, str]:
     """Report name -> SQL text, for every ``.sql`` file beside this module."""
-    return {p.stem: _compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
