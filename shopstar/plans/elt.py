@@ -273,7 +273,7 @@ def load_staging(
             lambda: _write(quarantine_rows(spec, prepared, opts.run_ts), wh.path("quarantine", name)),
         ]
         if name == "stg_order_items":
-            dropped_rows = prepared.where(F.col("_status") == DROPPED).drop("_status")
+            dropped_rows = prepared.where(F.col("_status") == DROPPED).select(*spec.columns, "_reason")
             writes.append(lambda: _write(dropped_rows, wh.path("dropped", name)))
         _parallel(writes)
         batch_rows = landed[spec.source] if landed else batch.count()

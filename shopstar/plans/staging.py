@@ -67,7 +67,10 @@ def _reasons(spec: StagingSpec) -> Column:
     """Array of the reasons a conformed row is refused (empty when accepted)."""
     tests: list[tuple[Column, str]] = []
     for c in spec.required:
-        tests.append((F.col(c).isNull(), f"missing {c}"))
+        # Money is checked before conformance: an amount too large for
+        # decimal(10,2) is out of bounds, not missing.
+        value = F.col(f"_raw_{c}") if c in spec.money else F.col(c)
+        tests.append((value.isNull(), f"missing {c}"))
     for c, limit in spec.lengths.items():
         tests.append((conform.over_length(c, limit), f"{c} over {limit} characters"))
     for c in spec.money:
@@ -113,7 +116,9 @@ def prepare(spec: StagingSpec, batch: DataFrame, products: DataFrame | None = No
         .when(F.col("_unknown"), F.lit("unknown product"))
         .otherwise(F.concat_ws("; ", reasons))
     )
-    return conformed.select(*spec.columns, status.alias("_status"), reason.alias("_reason"))
+    return conformed.select(
+        *spec.columns, *[F.col(f"_raw_{c}") for c in raw_cols], status.alias("_status"), reason.alias("_reason")
+    )
 
 
 def merge_staging(
@@ -140,12 +145,18 @@ def merge_staging(
 
 
 def quarantine_rows(spec: StagingSpec, prepared: DataFrame, run_ts) -> DataFrame:
-    """Refused rows as (table_name, reason, key_value, row, run_ts); ``row`` is JSON."""
+    """Refused rows as (table_name, reason, key_value, row, run_ts).
+
+    ``row`` is JSON of the row as received (amounts and measures before
+    conformance), so a value refused for its size is kept as it was.
+    """
+    raw = set(prepared.columns)
+    fields = [F.col(f"_raw_{c}").alias(c) if f"_raw_{c}" in raw else F.col(c) for c in spec.columns]
     return prepared.where(F.col("_status") == QUARANTINED).select(
         F.lit(spec.name).alias("table_name"),
         F.col("_reason").alias("reason"),
         key_text(spec.key).alias("key_value"),
-        F.to_json(F.struct(*spec.columns)).alias("row"),
+        F.to_json(F.struct(*fields)).alias("row"),
         ts_literal(run_ts).alias("run_ts"),
     )
 

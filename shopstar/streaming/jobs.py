@@ -142,7 +142,7 @@ class StagingStream:
             marker.write.mode("overwrite").parquet(f"{self.snapshots}/at={epoch_id}")
         _write_epoch(quarantine_rows(spec, prepared, run_ts), self.quarantine, epoch_id)
         if spec.name == "stg_order_items":
-            _write_epoch(prepared.where(F.col("_status") == DROPPED).drop("_status"), self.dropped, epoch_id)
+            _write_epoch(prepared.where(F.col("_status") == DROPPED).select(*spec.columns, "_reason"), self.dropped, epoch_id)
 
     def run(self, stream: DataFrame) -> DataFrame:
         _run(stream.writeStream.foreachBatch(self.process), f"{self.root}/_checkpoint")

@@ -93,3 +93,15 @@ def test_geolocation_zip_text_and_coordinates(spark):
     r = stage("stg_geolocation", geo, None, T1).first()
     assert r.geolocation_zip_code_prefix == "1001"
     assert str(r.geolocation_lat) == "-23.1234567890" and r.geolocation_lng is None
+
+
+def test_quarantine_keeps_the_refused_value(spark):
+    import json
+
+    from shopstar.plans.staging import quarantine_rows
+
+    rows = [_item("o5", 1, price=123456789.5)]
+    prep = prepare(STAGING_SPECS["stg_order_items"], source_df(spark, "order_items", rows), _products(spark))
+    q = quarantine_rows(STAGING_SPECS["stg_order_items"], prep, T1).first()
+    assert q.reason == "price beyond decimal(10,2)"
+    assert json.loads(q.row)["price"] == 123456789.5
