@@ -64,6 +64,7 @@ QUERIES = {
     "extract_full": jobs.extract_full,
     "star_rejects_summary": jobs.star_rejects_summary,
     "quarantine_summary": jobs.quarantine_summary,
+    "warehouse_counts": jobs.warehouse_counts,
     "stream_orders_to_staging": streams.orders_to_staging,
     "stream_order_lines_to_staging": streams.order_lines_to_staging,
     "stream_hourly_order_counts": streams.hourly_order_counts,
