@@ -63,6 +63,11 @@ BROADCAST_ROWS = 200_000
 VERSIONED_LAYERS = ("staging", "star")
 
 
+def _sql_text(value: str) -> str:
+    """A value for a single-quoted SQL string literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def bucket_keys(layer: str, name: str) -> tuple[str, ...] | None:
     """The merge key a stored table is bucketed on, or None for plain Parquet."""
     if layer == "staging":
@@ -120,7 +125,7 @@ class Warehouse:
             by = ", ".join(f"`{k}`" for k in keys)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {ident} ({cols}) USING parquet "
-                f"CLUSTERED BY ({by}) INTO {self.layout()[1]} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({by}) INTO {self.layout()[1]} BUCKETS LOCATION '{_sql_text(location)}'"
             )
         return self.spark.table(ident)
 
