@@ -9,16 +9,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from . import exact_dedup, mixing, packing, quality, warc
+from . import exact_dedup, language, mixing, near_dup, packing, quality, repeats, warc
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A document's fold out of ``parts``, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def vocabulary(name: str = "word_bpe_49k.json") -> str:
     """Path of a tokenizer's vocabulary file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -49,3 +55,18 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much the training mix takes of every document."""
     return mixing.mixed_sizes(_documents(spark, source_dir))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learned from the labels of all folds of four but the third."""
+    return language.identify(_documents(spark, source_dir), fold(4) != 2)
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates and its number of links."""
+    return near_dup.near_duplicates(_documents(spark, source_dir))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that repeat."""
+    return repeats.remove_repeats(_documents(spark, source_dir))
