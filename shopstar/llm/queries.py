@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from . import exact_dedup, language, mixing, near_dup, packing, quality, repeats, warc
+from . import exact_dedup, katz, language, mixing, near_dup, packing, quality, repeats, warc
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,3 +70,10 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that repeat."""
     return repeats.remove_repeats(_documents(spark, source_dir))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability by a language model of nine folds of ten."""
+    held_out = fold(10) == 0
+    scored = katz.score_texts(_documents(spark, source_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
