@@ -245,7 +245,8 @@ def _answer(table: pa.Table) -> pa.Table:
     once, often = ([np.frombuffer(b, np.uint64) for b in table.column(c).to_pylist()] for c in ("once", "often"))
     values, counts = np.unique(np.concatenate(once + often), return_counts=True)
     shared = values[counts > 1]
-    bits = [np.packbits(np.isin(o, shared)).tobytes() for o in once]
+    shared = np.append(shared, np.uint64(0))  # keeps the look-up below within bounds
+    bits = [np.packbits(shared[np.searchsorted(shared[:-1], o)] == o).tobytes() for o in once]
     sizes = pa.array([*map(len, once)], pa.int64())
     return pa.table({"chunk": table["chunk"], "part": table["part"], "size": sizes, "bits": pa.array(bits, pa.binary())})
 
