@@ -34,7 +34,7 @@ START, END = (np.uint64(xxh3_64_intdigest(b)) for b in (b"\t", b"\n"))
 #: A word with more than this share of all tokens is split over all ranges by its predecessor.
 HOT = 1e-3
 #: Tokens sent together, and tokens for each range.
-CHUNK, RANGE = 1 << 21, 1 << 22
+CHUNK, RANGE = 1 << 21, 1 << 21
 #: Six of the eight bytes of a context's hash are enough to tell contexts apart.
 CONTEXT = np.uint64((1 << 48) - 1)
 PACKED = "words binary, counts binary, repeats binary, contexts binary, texts binary"
@@ -174,7 +174,7 @@ def _unpack(words: bytes, counts: bytes, repeats: bytes, contexts: bytes, texts:
     before = np.zeros((len(contexts) // 6, 8), np.uint8)
     before[:, :6] = np.frombuffer(contexts, np.uint8).reshape(-1, 6)
     before = np.repeat(before.view(np.uint64).ravel(), np.frombuffer(repeats, np.uint32))
-    return word, before, np.frombuffer(texts, np.uint16).astype(np.int64)
+    return word, before, np.frombuffer(texts, np.uint16).astype(np.int32)
 
 
 SUMS = ["n_known", "base", "fixed", *(f"seen{r}" for r in range(1, K + 1))]
@@ -202,46 +202,54 @@ def _score(known: Unigrams):
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        parts = [_unpack(*(r[c] for c in ("words", "counts", "repeats", "contexts", "texts"))) for r in rows]
-        flags = [np.unpackbits(np.frombuffer(r["train"], np.uint8)).astype(bool) for r in rows]
-        train = np.concatenate([f[text] for f, (_, _, text) in zip(flags, parts, strict=True)])
-        width = 1 << 16
-        word, before, text = (np.concatenate(c) for c in zip(*((w, b, t + k * width) for k, (w, b, t) in enumerate(parts)), strict=True))
+        parts = [_unpack(*(r.pop(c) for c in ("words", "counts", "repeats", "contexts", "texts"))) for r in rows]
+        lengths = [int(text.max(initial=-1)) + 1 for _, _, text in parts]
+        # Texts of all chunks in a row, and whether the model learns from them.
+        first = np.cumsum([0, *lengths])
+        learned = np.concatenate([np.unpackbits(np.frombuffer(r["train"], np.uint8), count=n) for r, n in zip(rows, lengths, strict=True)])
+        word, before = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        text = np.concatenate([t + np.int32(at) for at, (_, _, t) in zip(first, parts, strict=False)])
+        parts.clear()
         order = np.lexsort((before, word))
-        word, before, text, train = word[order], before[order], text[order], train[order].astype(np.int64)
+        word, before, text = word[order], before[order], text[order]
+        del order
 
-        # Counts of words, then of bigrams, each spread over its tokens.
-        at = _starts(word)
+        # Counts of words and of bigrams; each bigram's share of its tokens' sums.
+        train = learned[text].view(np.int8)
+        at, grams = _starts(word), _starts(word, before)
         hot = _hot_counts(word[at], known)
-        ones = np.repeat(np.where(hot > 0, hot, np.add.reduceat(train, at)), np.diff(np.append(at, len(word))))
-        grams = _starts(word, before)
-        twos = np.add.reduceat(train, grams)
-        single = known.probability(ones[grams])
-
-        pair = np.repeat(twos, np.diff(np.append(grams, len(word))))
-        fixed = np.where(pair > K, np.log10(np.maximum(pair, 1)), 0.0)
-        fixed += np.where(pair == 0, np.log10(known.probability(ones)), 0.0)
+        ones = np.where(hot > 0, hot, np.add.reduceat(train, at, dtype=np.int64))
+        ones = np.repeat(ones, np.diff(np.append(np.searchsorted(grams, at), len(grams))))
+        twos = np.add.reduceat(train, grams, dtype=np.int64)
+        before = before[grams]
+        size = np.diff(np.append(grams, len(word)))
+        del word, train
+        single = known.probability(ones)
+        fixed = np.where(twos > K, np.log10(np.maximum(twos, 1)), 0.0) + np.where(twos == 0, np.log10(single), 0.0)
         # A token is also the context of the next one; the text's end stands for its start, which is as frequent.
         fixed -= np.log10(ones + 1)
-        weights = [ones > 0, np.log10(ones + 0.1) - floor, fixed, *(pair == r for r in range(1, K + 1))]
-        sums = np.array([np.bincount(text, w, len(rows) * width) for w in weights])
+        weights = [ones > 0, np.log10(ones + 0.1) - floor, fixed, *(twos == r for r in range(1, K + 1))]
+        sums = np.array([np.bincount(text, np.repeat(w.astype(np.float32), size), first[-1]) for w in weights], np.float32)
 
-        own = [sums[:, k * width : k * width + int(t.max(initial=-1)) + 1].ravel() for k, (_, _, t) in enumerate(parts)]
+        own = [sums[:, a:b].ravel() for a, b in zip(first, first[1:], strict=False)]
         chunks = np.array([r["chunk"] for r in rows])
         out = [_rows("text", key=chunks, ids=[r["ids"] for r in rows], lengths=[r["lengths"] for r in rows], sums=own)]
 
         seen = twos > 0
-        context, twos, single = before[grams][seen], twos[seen], single[seen]
+        context, pairs, single = before[seen], twos[seen], single[seen]
         order = np.argsort(context, kind="stable")
-        context, twos, single = context[order], twos[order], single[order]
+        context, pairs, single = context[order], pairs[order], single[order]
         if len(context):
             at = _starts(context)
-            small = {f"n{r}": np.add.reduceat((twos == r).astype(np.int64), at) for r in range(1, K + 2)}
-            n, mass = np.add.reduceat(twos, at), np.add.reduceat(single, at)
+            small = {f"n{r}": np.add.reduceat((pairs == r).astype(np.int64), at) for r in range(1, K + 2)}
+            n, mass = np.add.reduceat(pairs, at), np.add.reduceat(single, at)
             out.append(_rows("context", key=context[at].view(np.int64), n=n, mass=mass, **small))
-        new = np.flatnonzero(pair == 0)
-        if len(new):
-            out.append(_rows("unseen", key=before[new].view(np.int64), text=text[new] % width, n=chunks[text[new] // width]))
+        new = np.repeat(twos == 0, size)
+        if new.any():
+            where = text[new]
+            chunk = np.searchsorted(first, where, side="right") - 1
+            key = np.repeat(before, size)[new].view(np.int64)
+            out.append(_rows("unseen", key=key, text=where - first[chunk], n=chunks[chunk]))
         return pa.concat_tables(out)
 
     return run
