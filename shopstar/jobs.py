@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from .plans import approx, learn, reports, validation
 from .plans.elt import STAR_TABLES, RunOptions, Warehouse, land, load_staging, run_elt, table_counts
 from .plans.extract import extract, extract_to_csv, extracted_rows_per_order, high_water_mark
+from .plans.staging import ACCEPTED, prepare
 from .session import new_scratch_dir
 from .sources.csv_extract import read_csv, write_csv
 from .sources.parquet import read_sources
-from .tables import STAGING_ORDER
+from .tables import STAGING_ORDER, STAGING_SPECS
 
 RUN_TS = "2024-01-01 00:00:00"
 INCREMENTAL_MARK = "2023-06-01 00:00:00"
@@ -98,7 +99,8 @@ def transform_star_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def high_water_mark_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mark a run would keep: latest purchase time among staged orders."""
-    return high_water_mark(full_load(spark, source_dir).staging("stg_orders"))
+    orders = prepare(STAGING_SPECS["stg_orders"], read_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
+    return high_water_mark(orders.where(F.col("_status") == ACCEPTED))
 
 
 def extract_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,8 +110,12 @@ def extract_full(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_incremental(spark: SparkSession, source_dir: str, mark: str = INCREMENTAL_MARK) -> DataFrame:
-    """Rows extracted per order table and order for orders newer than ``mark``."""
-    return extracted_rows_per_order(extract(read_sources(spark, source_dir), mark))
+    """Write master tables and orders newer than ``mark`` as CSV extracts; rows per order table and order."""
+    folder = new_scratch_dir(spark, "extract")
+    batch = extract(read_sources(spark, source_dir), mark)
+    for table, rows in batch.items():
+        write_csv(rows, f"{folder}/{table}")
+    return extracted_rows_per_order({table: read_csv(spark, f"{folder}/{table}", table) for table in batch})
 
 
 def csv_extract_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,8 +347,10 @@ def heavy_hitter_products(spark, source_dir):
 
 def sampled_monthly_revenue(spark, source_dir):
     """Monthly item revenue estimated from a sample of lines, with a 95% interval."""
-    src = read_sources(spark, source_dir, ["order_items", "shop_orders"])
-    return approx.sampled_monthly_revenue(src["order_items"], src["shop_orders"])
+    wh = full_load(spark, source_dir)
+    return approx.sampled_monthly_revenue(
+        wh.staging("stg_order_items").withColumn("price", F.col("price").cast("double")), wh.staging("stg_orders")
+    )
 
 
 def late_delivery_classifier(spark, source_dir):
@@ -369,7 +377,7 @@ def customer_segments_kmeans(spark, source_dir):
 
 def category_demand_forecast(spark, source_dir):
     """Next month's order lines per English category."""
-    return learn.category_demand_forecast(_star(spark, source_dir))
+    return learn.category_demand_forecast(_star(spark, source_dir), until=RUN_TS[:10])
 
 
 def quarantine_summary(spark, source_dir):

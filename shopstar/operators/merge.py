@@ -1,6 +1,7 @@
 """Keyed merges: ``(stored table, batch) -> next stored table``.
 
-None of them deletes: a key missing from the batch keeps its stored row.
+A key missing from the batch keeps its stored row, unless the batch is said
+to be complete (``keep_missing=False``).
 Ids and ``created_at`` of stored rows never change.
 
 Modes
@@ -16,12 +17,8 @@ Modes
 
 Physical strategy
 -----------------
-The default is one full outer join on the key: each side is shuffled once
-and both the overwrite and the insert come out of the same join.  When the
-caller has *checked* that the batch is small (``broadcast_batch=True``), the
-stored side is not shuffled at all: stored rows are left-joined to the
-broadcast batch, and unseen keys come from an anti join against the stored
-keys only.  Both strategies give identical results.
+One outer join on the key: each side is shuffled at most once, and both the
+overwrite and the insert come out of the same join, whatever the batch's size.
 
 The batch must hold each key once; duplicates would multiply stored rows, so
 callers deduplicate first.
@@ -73,7 +70,7 @@ def merge(
     null_safe: bool = False,
     id_col: str | None = "id",
     new_id: Column | None = None,
-    broadcast_batch: bool = False,
+    keep_missing: bool = True,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``.
 
@@ -81,6 +78,7 @@ def merge(
     The result has ``[id_col] + columns + [created_at, updated_at]``; with
     ``id_col=None`` the key itself is the id.  ``new_id`` computes the id of an
     unseen key from the batch columns.  ``target=None`` means no stored table.
+    ``keep_missing=False`` drops stored keys that the batch lacks.
     """
     if mode not in MODES:
         raise ValueError(f"unknown merge mode {mode!r}")
@@ -104,17 +102,7 @@ def merge(
         *[F.col(c).alias(f"_t_{c}") for c in attrs + audit],
         F.lit(True).alias("_t_present"),
     )
-    if not broadcast_batch:
-        joined = t.join(b, keys, "full")
-    else:
-        stored = t.join(F.broadcast(b), keys, "left")
-        unseen = b.join(t.select(*keys), keys, "left_anti")
-        missing = [
-            F.lit(None).cast(f.dataType).alias(f.name)
-            for f in t.schema.fields
-            if f.name not in keys
-        ]
-        joined = stored.unionByName(unseen.select(*unseen.columns, *missing))
+    joined = t.join(b, keys, "full" if keep_missing else "right")
     return _finish(joined, keys, columns, attrs, ts, mode, tracked, null_safe, id_col, has_target=True)
 
 

@@ -62,17 +62,16 @@ def delivery_days_quantiles(stg_orders: DataFrame, stg_customers: DataFrame, acc
     )
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.005) -> DataFrame:
-    """Values of ``column`` held by at least ``share`` of the non-null rows.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.005, tracked: int = 1 << 16) -> DataFrame:
+    """Values of ``column`` held by at least ``share`` of the non-null rows, in one pass.
 
-    The total is one aggregate returned to the driver; the per-value counts
-    never leave the executors.
+    A mergeable summary of at most ``tracked`` counters estimates the counts;
+    no more than ``1 / share`` values can reach the share.
     """
-    rows = df.where(F.col(column).isNotNull())
-    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = rows.count()
-    return counts.where(F.col("n") >= F.lit(share * total)).select(
-        column, F.col("n").cast("double").alias("lines_estimate")
+    top = F.expr(f"approx_top_k(`{column}`, {int(1 / share) + 1}, {tracked})")
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select(F.explode("top").alias("hit"), "total").where(F.col("hit.count") >= share * F.col("total")).select(
+        F.col("hit.item").alias(column), F.col("hit.count").cast("double").alias("lines_estimate")
     )
 
 

@@ -52,11 +52,6 @@ STAR_TABLES = (
     "fct_order_reviews",
 )
 
-# A batch is broadcast into a merge only when it has at most this many rows
-# (counted from its written Parquet, so the bound is checked, not guessed).
-BROADCAST_ROWS = 200_000
-
-
 # Layers whose tables are merged into on the next run.  They are written as
 # bucketed tables (hash-partitioned files on their merge key), so the next
 # run's merge reads the stored side in place and shuffles only the batch.
@@ -69,11 +64,14 @@ def _sql_text(value: str) -> str:
 
 
 def bucket_keys(layer: str, name: str) -> tuple[str, ...] | None:
-    """The merge key a stored table is bucketed on, or None for plain Parquet."""
-    if layer == "staging":
+    """The merge key a stored table is bucketed on, or None for plain Parquet.
+
+    Only order tables are bucketed.  Order lines are joined to sellers and
+    products, and a very frequent one can only be split over several tasks
+    when both sides of that join are shuffled.
+    """
+    if layer == "staging" and STAGING_SPECS[name].source in ("shop_orders", *CHILD_TABLES):
         return tuple(STAGING_SPECS[name].key)
-    if layer == "star" and name in S.DIMENSIONS:
-        return (S.DIMENSIONS[name][1],)
     if layer == "star" and name in S.FACTS:
         return (S.FACTS[name][0],)
     return None
@@ -174,7 +172,8 @@ class Warehouse:
 
 def new_attempt(spark: SparkSession, out: str, opts: "RunOptions") -> Warehouse:
     """A warehouse handle for one fresh write attempt into ``out``."""
-    return Warehouse(spark, out, attempt=f"a{uuid.uuid4().hex[:10]}", buckets=opts.buckets)
+    buckets = opts.buckets if opts.buckets is not None else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return Warehouse(spark, out, attempt=f"a{uuid.uuid4().hex[:10]}", buckets=buckets)
 
 
 @dataclass
@@ -182,11 +181,10 @@ class RunOptions:
     run_ts: str = "2024-01-01 00:00:00"
     calendar: S.Calendar = S.Calendar()
     dim_mode: str = "scd1"
-    broadcast_rows: int = BROADCAST_ROWS
     statuses: tuple[tuple[str, str], ...] = ORDER_STATUSES
-    # Buckets of staging and star tables (0: plain Parquet).  Size them so a
-    # bucket of the largest table holds a few hundred MB at the target scale.
-    buckets: int = 16
+    # Buckets of the order tables in staging and star (0: plain Parquet); by
+    # default as many as the session's shuffle partitions.
+    buckets: int | None = None
 
 
 def _parallel(fns, workers: int = 9) -> list:
@@ -270,9 +268,7 @@ def load_staging(
         accepted = prepared.where(F.col("_status") == ACCEPTED)
         n_accepted = by_status.get(ACCEPTED, 0)
         stored = prev.staging(name) if prev is not None else None
-        staged = merge_staging(
-            spec, accepted, stored, opts.run_ts, broadcast_batch=stored is not None and n_accepted <= opts.broadcast_rows
-        )
+        staged = merge_staging(spec, accepted, stored, opts.run_ts)
         writes = [
             lambda: wh.write("staging", name, staged, key_partitioned=stored is not None),
             lambda: _write(quarantine_rows(spec, prepared, opts.run_ts), wh.path("quarantine", name)),
@@ -306,9 +302,6 @@ def transform(
     def stored(name):
         return prev.star(name) if prev is not None else None
 
-    def small(path_df_rows: int, has_stored: bool) -> bool:
-        return has_stored and path_df_rows <= opts.broadcast_rows
-
     # Calendar and status list exist once; later runs carry them over.
     if prev is not None:
         fixed = {"dim_date": prev.star("dim_date"), "dim_order_status": prev.star("dim_order_status")}
@@ -327,8 +320,7 @@ def transform(
     }
     def build_dim(name: str, rows: DataFrame) -> tuple[str, int, int]:
         old = stored(name)
-        n = rows.count() if old is not None else 0
-        built = S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode, small(n, old is not None))
+        built = S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode)
         wh.write("star", name, built, key_partitioned=old is not None)
         return (name, wh.star(name).count(), 0)
 
@@ -345,15 +337,14 @@ def transform(
         res = res.drop("_ok")
         n_ok, n_bad = by_ok.get(True, 0), by_ok.get(False, 0)
         old = stored(name)
-        merged = S.merge_fact(name, res, old, opts.run_ts, small(n_ok, old is not None))
+        merged = S.merge_fact(name, res, old, opts.run_ts)
         _parallel(
             [
                 lambda: wh.write("star", name, merged, key_partitioned=old is not None),
                 lambda: _write(S.rejected(name, res), wh.path("rejects", name)),
             ]
         )
-        # Without a stored fact the fact rows are exactly the resolved ones.
-        return (name, n_ok if old is None else wh.star(name).count(), n_bad)
+        return (name, n_ok, n_bad)  # the fact holds exactly the resolved rows
 
     report.append(
         build_fact(
@@ -408,6 +399,8 @@ def run_elt(
     opts = opts or RunOptions()
     if prev is not None and prev.rstrip("/") == out.rstrip("/"):
         raise ValueError("out must differ from prev: the run reads prev while writing out")
+    if Warehouse(spark, out).committed():
+        raise ValueError(f"{out} holds a committed warehouse; a failed run would damage it")
     previous = None
     if prev is not None:
         previous = Warehouse(spark, prev)
@@ -477,8 +470,8 @@ def backfill_by_day(
             run_ts=(start + _dt.timedelta(seconds=k)).isoformat(sep=" "),
             calendar=opts.calendar,
             dim_mode=opts.dim_mode,
-            broadcast_rows=opts.broadcast_rows,
             statuses=opts.statuses,
+            buckets=opts.buckets,
         )
         run_elt(spark, sources, out, prev=prev, opts=run_opts, until=until)
         if prev is not None and not keep_intermediate:

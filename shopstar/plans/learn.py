@@ -168,7 +168,7 @@ def review_sentiment_classifier(stg_reviews: DataFrame, test_suffix: str = "f")
     stages = [
         RegexTokenizer(inputCol="review_comment_message", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ]
     test = F.col("review_id").endswith(test_suffix)
@@ -212,43 +212,34 @@ def monthly_category_lines(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def category_demand_forecast(star: dict[str, DataFrame], window_months: int = 12, min_share: float = 0.1) -> DataFrame:
-    """Next month's order lines per English category, from a linear trend.
+def category_demand_forecast(star: dict[str, DataFrame], until: str, first: str = "2000-01-01") -> DataFrame:
+    """Next month's order lines per English category, from a linear trend over its whole history.
 
-    History months are those carrying at least ``min_share`` of the median
-    month's lines (stray far-past or far-future clocks form no history).  Per
-    category, a least-squares line over the last ``window_months`` months
-    (``regr_slope`` / ``regr_intercept`` aggregates) is extended one month;
-    forecasts are floored at 0.
+    Purchases dated outside ``first`` to ``until`` (exclusive) have a wrong
+    clock and form no history.  A category's history starts with its first
+    sale and ends with the last month of any category; months without a sale
+    count as 0.  A least-squares line is extended by one month, and forecasts
+    are floored at 0.
     """
-    hist = monthly_category_lines(star)
-    totals = hist.groupBy("month").agg(F.sum("lines").alias("total"))
-    median = totals.agg(F.percentile_approx("total", 0.5)).first()[0]
-    if median is None:
-        return hist.sparkSession.createDataFrame(
-            [], "category string, forecast_month date, history_months int, last_month_lines bigint, forecast_lines double"
-        )
-    good = totals.where(F.col("total") >= F.lit(median * min_share)).select("month")
-    last_month = good.agg(F.max("month")).first()[0]
-    last = F.lit(last_month).cast("date")
-    recent = (
-        hist.join(good, "month", "left_semi")
-        .where(F.col("month") > F.add_months(last, -window_months))
-        .withColumn("last_month", last)
-        .withColumn("t", F.months_between("month", "last_month").cast("double"))
-    )
-    fit = recent.groupBy("category", "last_month").agg(
-        F.regr_slope(F.col("lines").cast("double"), "t").alias("slope"),
-        F.regr_intercept(F.col("lines").cast("double"), "t").alias("intercept"),
-        F.avg("lines").alias("mean_lines"),
-        F.count(F.lit(1)).alias("history_months"),
-        F.max(F.when(F.col("t") == 0, F.col("lines"))).alias("last_month_lines"),
-    )
-    forecast = F.coalesce(F.col("intercept") + F.col("slope"), F.col("mean_lines"))
-    return fit.select(
+    clocked = (F.col("month") >= F.lit(first).cast("date")) & (F.col("month") < F.lit(until).cast("date"))
+    hist = monthly_category_lines(star).where(clocked)
+    last = hist.agg(F.max("month").alias("last_month"))
+    # Sums over the months with sales are enough: the others add nothing to them, only to the number of months.
+    t = F.months_between("month", "last_month")  # 0 for the last month, negative before
+    sums = hist.crossJoin(F.broadcast(last)).groupBy("category", "last_month").agg(
+        (F.months_between("last_month", F.min("month")) + 1).alias("n"),
+        F.sum("lines").alias("y"),
+        F.sum(t * F.col("lines")).alias("ty"),
+        F.max(F.when(t == 0, F.col("lines"))).alias("last_month_lines"),
+    )
+    n = F.col("n")
+    mean_t, mean_y = -(n - 1) / 2, F.col("y") / n
+    spread = n * (n * n - 1) / 12
+    slope = F.when(n > 1, (F.col("ty") - mean_t * F.col("y")) / spread).otherwise(0.0)
+    return sums.select(
         "category",
         F.add_months("last_month", 1).alias("forecast_month"),
-        F.col("history_months").cast("int"),
+        n.cast("int").alias("history_months"),
         F.coalesce("last_month_lines", F.lit(0)).cast("bigint").alias("last_month_lines"),
-        F.greatest(F.lit(0.0), forecast).cast("double").alias("forecast_lines"),
+        F.greatest(F.lit(0.0), mean_y + slope * (1 - mean_t)).cast("double").alias("forecast_lines"),
     )

@@ -126,7 +126,6 @@ def merge_staging(
     accepted: DataFrame,
     stored: DataFrame | None,
     run_ts,
-    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Merge accepted rows into the stored staging table with the table's rule."""
     return merge(
@@ -140,7 +139,6 @@ def merge_staging(
         null_safe=False,
         id_col="id",
         new_id=surrogate_key(spec.name, *spec.key),
-        broadcast_batch=broadcast_batch,
     )
 
 

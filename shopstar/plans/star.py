@@ -124,7 +124,6 @@ def build_dimension(
     stored: DataFrame | None,
     run_ts,
     mode: str = "scd1",
-    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Merge staged rows into a dimension.
 
@@ -149,7 +148,6 @@ def build_dimension(
         null_safe=True,
         id_col=sk,
         new_id=surrogate_key(name, nk),
-        broadcast_batch=broadcast_batch,
     )
 
 
@@ -281,12 +279,13 @@ FACTS: dict[str, tuple[str, bool]] = {
 }
 
 
-def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts, broadcast_batch=False) -> DataFrame:
+def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts) -> DataFrame:
     """Merge resolved fact rows (``_reason`` null) into the stored fact.
 
     The order fact overwrites and always moves ``updated_at``; the other facts
     overwrite and move it only when an attribute changed, so replaying a batch
-    adds no rows and touches nothing.
+    adds no rows and touches nothing.  Every run resolves all of staging, so a
+    stored row that no staged row resolves to any more is left out.
     """
     sk, always = FACTS[name]
     rows = resolved.where(F.col("_reason").isNull()).drop("_reason", "_key")
@@ -301,7 +300,7 @@ def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts,
         tracked=[c for c in columns if c != sk],
         null_safe=True,
         id_col=None,
-        broadcast_batch=broadcast_batch,
+        keep_missing=False,
     )
 
 

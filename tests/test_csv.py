@@ -8,7 +8,7 @@ from .helpers import source_df
 
 def test_review_text_survives_csv_round_trip(spark):
     # Made-up review texts covering every awkward case for CSV.
-    texts = ["a, b", 'say "hi"', "line1\nline2", "crlf\r\nnext", "ção 😀", "  edge  ", "NA", "", None, "\\", "only\rcr"]
+    texts = ["a, b", 'say "hi"', "line1\nline2", "crlf\r\nnext", "ção 😀", "  edge  ", "NA", "", None, "\\", "\\N", "\\\\N", "\\\\", "only\rcr"]
     rows = [
         {"review_id": f"r{i}", "order_id": "o1", "review_score": i % 5 + 1, "review_comment_title": t,
          "review_comment_message": t, "review_creation_date": dt.datetime(2023, 1, 2, 3, 4, 5, 123456)}

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopstar.functions.keys import surrogate_key
 from shopstar.plans.elt import STAR_TABLES, RunOptions, Warehouse, land, load_staging, run_elt
 from shopstar.plans.extract import children_of
 from shopstar.session import new_scratch_dir
@@ -115,9 +116,16 @@ def test_split_load_equals_full_load(spark, sf001):
             y = y.join(spanning, "review_id", "left_anti").select(*y.columns)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, t
     for t in STAR_TABLES:
-        if t == "fct_order_reviews" or t == "dim_order_status":
+        if t == "dim_order_status":
             continue
         x, y = a.star(t).drop("created_at", "updated_at"), b.star(t).drop("created_at", "updated_at")
+        if t == "fct_order_reviews":
+            # No row stays whose staged review has moved to an order outside the star.
+            assert y.join(b.star("fct_order"), "order_id", "left_anti").count() == 0
+            key = surrogate_key(t, "review_id")
+            assert y.join(b.staging("stg_order_reviews").select(key.alias("review_id")), "review_id", "left_anti").count() == 0
+            moved = spanning.select(key.alias("review_id"))
+            x, y = (d.join(moved, "review_id", "left_anti").select(*y.columns) for d in (x, y))
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, t
 
 
@@ -170,3 +178,8 @@ def test_committed_warehouse_reads_from_a_fresh_catalog(spark, first_run):
     grouped = wh.staging("stg_order_items").groupBy("order_id", "order_item_id").count()
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan, "a grouping on the bucket key must not shuffle"
+
+
+def test_a_committed_warehouse_is_never_a_target(spark, odd_sources, first_run):
+    with pytest.raises(ValueError, match="committed"):
+        run_elt(spark, odd_sources, first_run[0])

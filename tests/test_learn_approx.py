@@ -5,6 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shopstar import jobs
+from shopstar.plans import learn
 from shopstar.sources.parquet import read_sources
 
 
@@ -50,7 +51,20 @@ def test_kmeans_segments_every_person(spark, sf01):
     assert seg.select("segment").distinct().count() == 4
 
 
-def test_forecast_backtest_beats_nothing(spark, sf01):
+def test_forecast_covers_all_categories_and_beats_the_average(spark, sf01, wh):
+    hist = learn.monthly_category_lines(wh.star_tables()).where("month BETWEEN '2000-01-01' AND '2023-12-01'")
+    assert jobs.category_demand_forecast(spark, sf01).count() == hist.select("category").distinct().count()
+    # Held out in turn: each of the last eight months, forecast from those before it.  Months without sales count as 0.
+    lines = hist.toPandas()
+    lines["category"] = lines["category"].fillna("")
+    wide = lines.pivot_table(index="month", columns="category", values="lines", aggfunc="sum").fillna(0)
+    trend = average = 0.0
+    for month in wide.index[-8:]:
+        found = learn.category_demand_forecast(wh.star_tables(), until=str(month)).collect()
+        then = {r.category or "": r.forecast_lines for r in found}
+        trend += sum(abs(wide.loc[month, c] - then[c]) for c in then)
+        average += sum(abs(wide.loc[month, c] - wide.loc[wide.index < month, c].mean()) for c in then)
+    assert trend < average
     f = jobs.category_demand_forecast(spark, sf01)
     assert f.where(F.col("forecast_lines") < 0).count() == 0
     assert f.select("forecast_month").distinct().count() == 1
@@ -100,14 +114,13 @@ def test_heavy_hitters_thresholds(spark, sf01):
             assert p not in got
 
 
-def test_sampled_revenue_interval_covers_truth(spark, sf01):
-    src = read_sources(spark, sf01, ["order_items", "shop_orders"])
-    orders = src["shop_orders"].where(F.col("order_purchase_timestamp").isNotNull()).groupBy("order_id").agg(
+def test_sampled_revenue_interval_covers_staged_revenue(spark, sf01, wh):
+    orders = wh.staging("stg_orders").where(F.col("order_purchase_timestamp").isNotNull()).groupBy("order_id").agg(
         F.min("order_purchase_timestamp").alias("ts")
     )
     exact = {
-        r.month: r.rev
-        for r in src["order_items"].join(orders, "order_id")
+        r.month: float(r.rev)
+        for r in wh.staging("stg_order_items").join(orders, "order_id")
         .groupBy(F.trunc(F.to_date("ts"), "month").alias("month"))
         .agg(F.sum("price").alias("rev"))
         .collect()

@@ -16,13 +16,10 @@ def _run(spark, first, second, **kw):
     b1 = _batch(spark, first)
     stored = merge(None, b1, ["k"], COLS, T1, new_id=surrogate_key("t", "k"), **kw)
     stored = spark.createDataFrame(stored.collect(), stored.schema)
-    out = {}
-    for broadcast in (False, True):
-        b2 = _batch(spark, second)
-        res = merge(stored, b2, ["k"], COLS, T2, new_id=surrogate_key("t", "k"), broadcast_batch=broadcast, **kw)
-        out[broadcast] = sorted(res.collect())
-    assert out[False] == out[True], "both join strategies must agree"
-    return {r.k: r for r in out[False]}, {r.k: r for r in stored.collect()}
+    res = merge(stored, _batch(spark, second), ["k"], COLS, T2, new_id=surrogate_key("t", "k"), **kw).collect()
+    complete = merge(stored, _batch(spark, second), ["k"], COLS, T2, new_id=surrogate_key("t", "k"), keep_missing=False, **kw)
+    assert sorted(complete.collect()) == sorted(r for r in res if r.k in {k for k, *_ in second})
+    return {r.k: r for r in res}, {r.k: r for r in stored.collect()}
 
 
 def test_tracked_merge_null_transitions_and_absent_keys(spark):

@@ -39,13 +39,13 @@ def model(stored, batch, mode, null_safe):
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(stored=ROWS, batch=ROWS, mode=st.sampled_from(["always", "tracked", "insert_only"]),
-       null_safe=st.booleans(), broadcast=st.booleans())
-def test_merge_matches_model(spark, stored, batch, mode, null_safe, broadcast):
+       null_safe=st.booleans())
+def test_merge_matches_model(spark, stored, batch, mode, null_safe):
     schema = "k string, v1 string, v2 string, id string, created_at timestamp_ntz, updated_at timestamp_ntz"
     target = spark.createDataFrame([(k, a, b, "id-" + k, T1, T1) for k, (a, b) in stored.items()], schema)
     b = spark.createDataFrame([(k, a, b2) for k, (a, b2) in batch.items()], "k string, v1 string, v2 string")
     res = merge(target, b, ["k"], ["k", "v1", "v2"], T2, mode=mode, tracked=["v1"], null_safe=null_safe,
-                new_id=F.concat(F.lit("id-"), "k"), broadcast_batch=broadcast)
+                new_id=F.concat(F.lit("id-"), "k"))
     got = {r.k: (r.v1, r.v2, r.created_at, r.updated_at) for r in res.collect()}
     expected = model({k: (a, b2, T1, T1) for k, (a, b2) in stored.items()}, batch, mode, null_safe)
     assert got == expected
