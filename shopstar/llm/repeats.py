@@ -176,7 +176,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with repeated anchors in; chunks with candidate starts and those that repeat within the chunk out."""
     types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())]
     names = [f.split()[0] for f in CHUNKS.split(", ")]
-    rows, texts, marks = [], [], []
+    rows, texts, marks, copied = [], [], [], []
 
     def flush() -> pa.RecordBatch:
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -188,12 +188,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = np.zeros(len(data), bool)
         local[starts] = repeated_starts(data[covered], place[starts])
         ends = np.cumsum([*map(len, texts)])
+        # All strings of a text with a copy elsewhere repeat, wherever the copy is.
+        local |= candidate & np.repeat(copied, [*map(len, texts)])
         values = [[rows[0]], [list(rows)], [ends], [data.tobytes()], [_runs(candidate)], [_runs(local)]]
-        for held in (rows, texts, marks):
+        for held in (rows, texts, marks, copied):
             held.clear()
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], names)
 
-    for row, text, repeated in rows_of(batches, 64):
+    for row, text, repeated, has_copy in rows_of(batches, 64):
         data = np.frombuffer(text, np.uint8)
         places, hashes = anchors(data)
         places = places[np.isin(hashes.view(np.int64), repeated)]
@@ -207,6 +209,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows.append(row)
         texts.append(text)
         marks.append(candidate)
+        copied.append(has_copy)
     if rows:
         yield flush()
 
@@ -292,9 +295,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = summary.select("doc_id", F.explode("anchors").alias("anchor"))
     repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-repeated")
     hits = found.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
-    hits = stored(hits, "repeats-hits")
 
-    touched = texts.join(hits, "doc_id").select("doc_id", "text", "repeated")
+    # Of equal texts only the first goes on, to stand for all of them; the others are removed whole.
+    equal = summary.where(F.col("n_bytes") >= SPAN).groupBy("sha256").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    equal = stored(equal.where("n > 1").select("sha256", "first"), "repeats-equal")
+    copies = stored(summary.join(equal, "sha256").select("doc_id", "first", "n_bytes"), "repeats-copies")
+    others = copies.where("doc_id <> first")
+    firsts = copies.where("doc_id = first").select("doc_id", F.lit(True).alias("has_copy")).distinct()
+    hits = hits.join(others.select("doc_id"), "doc_id", "left_anti").join(firsts, "doc_id", "left")
+    hits = stored(hits.withColumn("has_copy", F.coalesce("has_copy", F.lit(False))), "repeats-hits")
+
+    touched = texts.join(hits, "doc_id").select("doc_id", "text", "repeated", "has_copy")
     chunks = stored(touched.mapInArrow(_chunks, CHUNKS), "repeats-chunks")
     size = chunks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES
@@ -302,7 +313,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     answers = sent.groupBy("part").applyInArrow(_answer, "chunk long, part long, size long, bits binary")
     answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "size", "bits")).alias("answers"))
     whole = chunks.join(answers, "chunk").select("rows", "ends", "data", "candidates", "local", "answers")
-    clean = summary.join(hits.select("doc_id"), "doc_id", "left_anti").select(
+    gone = others.select(
+        "doc_id",
+        "n_bytes",
+        F.col("n_bytes").alias("n_removed"),
+        F.lit(1).cast("long").alias("n_spans"),
+        F.lit(hashlib.sha256().hexdigest()).alias("kept_sha256"),
+        F.array(F.lit(0).cast("long"), "n_bytes").alias("spans"),
+    )
+    seen = hits.select("doc_id").unionByName(others.select("doc_id"))
+    clean = summary.join(seen, "doc_id", "left_anti").select(
         "doc_id",
         "n_bytes",
         F.lit(0).cast("long").alias("n_removed"),
@@ -310,4 +330,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.col("sha256").alias("kept_sha256"),
         F.array().cast("array<long>").alias("spans"),
     )
-    return whole.mapInArrow(_cut, RESULT).unionByName(clean)
+    return whole.mapInArrow(_cut, RESULT).unionByName(gone).unionByName(clean)
