@@ -190,7 +190,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum([*map(len, texts)])
         # All strings of a text with a copy elsewhere repeat, wherever the copy is.
         local |= candidate & np.repeat(copied, [*map(len, texts)])
-        values = [[rows[0]], [list(rows)], [ends], [data.tobytes()], [_runs(candidate)], [_runs(local)]]
+        packed = pa.compress(data.tobytes(), codec="zstd", asbytes=True)  # it travels once more, to meet its answers
+        values = [[rows[0]], [list(rows)], [ends], [packed], [_runs(candidate)], [_runs(local)]]
         for held in (rows, texts, marks, copied):
             held.clear()
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], names)
@@ -232,7 +233,8 @@ def _send(parts: int):
     """Chunks in, their fingerprints out: for each range one row with those found once and those found more often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, data, candidates, local in rows_of(batches, 1):
+        for chunk, size, data, candidates, local in rows_of(batches, 1):
+            data = pa.decompress(data, size, "zstd", asbytes=True)
             _, once, often = _fingerprints(data, candidates, local)
             once, often = np.sort(once), np.sort(often)
             cut = [np.searchsorted(_parts(h, parts), np.arange(parts + 1)) for h in (once, often)]
@@ -262,6 +264,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())]
     names = [f.split()[0] for f in RESULT.split(", ")]
     for ids, ends, data, candidates, local, answers in rows_of(batches, 1):
+        data = pa.decompress(data, ends[-1], "zstd", asbytes=True)
         starts, hashes, _ = _fingerprints(data, candidates, local)
         answers.sort(key=lambda a: a["part"])  # fingerprints were sent in order
         found = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["size"]) for a in answers]
@@ -307,9 +310,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     touched = texts.join(hits, "doc_id").select("doc_id", "text", "repeated", "has_copy")
     chunks = stored(touched.mapInArrow(_chunks, CHUNKS), "repeats-chunks")
-    size = chunks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    size = chunks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES
-    sent = chunks.select("chunk", "data", "candidates", "local").mapInArrow(_send(parts), "part long, chunk long, once binary, often binary")
+    sent = chunks.select("chunk", F.element_at("ends", -1).alias("size"), "data", "candidates", "local").mapInArrow(_send(parts), "part long, chunk long, once binary, often binary")
     answers = sent.groupBy("part").applyInArrow(_answer, "chunk long, part long, size long, bits binary")
     answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "size", "bits")).alias("answers"))
     whole = chunks.join(answers, "chunk").select("rows", "ends", "data", "candidates", "local", "answers")
