@@ -4,13 +4,12 @@ Each function takes ``(spark, source_dir)``, where ``source_dir`` holds the
 nine source tables as ``<name>.parquet``, and returns a DataFrame.  Reports
 that read the star or staging layer run over the warehouse a full load
 writes from those sources at :data:`RUN_TS`.  That warehouse is built once
-per session and source folder, under the session's shared scratch folder,
+per session and state of the source files, under the session's shared scratch folder,
 and every report reads it, as analysts read a stored warehouse.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from .plans.extract import extract, extract_to_csv, extracted_rows_per_order, hi
 from .plans.staging import ACCEPTED, prepare
 from .session import new_scratch_dir
 from .sources.csv_extract import read_csv, write_csv
-from .sources.parquet import read_sources
+from .sources.parquet import read_sources, source_state
 from .tables import STAGING_ORDER, STAGING_SPECS
 
 RUN_TS = "2024-01-01 00:00:00"
@@ -33,8 +32,8 @@ _lock = threading.Lock()
 
 
 def full_load(spark: SparkSession, source_dir: str, run_ts: str = RUN_TS) -> Warehouse:
-    """The warehouse of one full load of ``source_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), run_ts)
+    """The warehouse of one full load of ``source_dir``, built once per session and state of its files."""
+    key = (spark.sparkContext.applicationId, source_state(spark, source_dir), run_ts)
     with _lock:
         root = _built.get(key)
         if root is None or not Warehouse(spark, root).committed():

@@ -9,6 +9,7 @@ A warehouse is a folder of Parquet tables::
     dropped/stg_order_items order lines dropped for an unknown product
     rejects/<fct_*>         staged rows a fact left out, with reasons
     _work/...               single-pass intermediates of this run
+    _dimensions             run time; written once all dimensions are, so they can be read if a fact fails
     _meta                   mark and run time; written last, it commits the run
 
 :func:`run_elt` reads the previous warehouse ``prev`` (if any) and writes the
@@ -39,6 +40,7 @@ from ..tables import CHILD_TABLES, MASTER_TABLES, ORDER_STATUSES, SOURCE_TABLES,
 from . import star as S
 from .extract import children_of, high_water_mark, mark_text, new_orders
 from .staging import ACCEPTED, CONFLICT, DROPPED, QUARANTINED, merge_staging, prepare, quarantine_rows
+from .validation import validation_summary
 
 STAR_TABLES = (
     "dim_date",
@@ -150,13 +152,25 @@ class Warehouse:
     def star(self, name: str) -> DataFrame:
         return self.table("star", name)
 
+    def dimension(self, name: str) -> DataFrame:
+        """A dimension table; readable as soon as all dimensions are written, whatever becomes of the facts."""
+        if self._attempt is None and not self.committed():
+            written = self._read_meta("_dimensions")
+            if written is None:
+                raise ValueError(f"warehouse {self.root} has no complete dimensions")
+            return Warehouse(self.spark, self.root, written["attempt"], written["buckets"]).star(name)
+        return self.star(name)
+
     def star_tables(self) -> dict[str, DataFrame]:
         return {t: self.star(t) for t in STAR_TABLES}
 
     def meta(self):
         """The committed run's metadata row, or None if the run never committed."""
+        return self._read_meta("_meta")
+
+    def _read_meta(self, name: str):
         try:
-            return self.spark.read.parquet(f"{self.root}/_meta").first()
+            return self.spark.read.parquet(f"{self.root}/{name}").first()
         except AnalysisException:
             return None
 
@@ -185,6 +199,9 @@ class RunOptions:
     # Buckets of the order tables in staging and star (0: plain Parquet); by
     # default as many as the session's shuffle partitions.
     buckets: int | None = None
+    # Stop before anything is written if the sources violate a key, a
+    # reference, a required value or a bound.
+    strict: bool = False
 
 
 def _parallel(fns, workers: int = 9) -> list:
@@ -294,7 +311,7 @@ def transform(
     """Build the star from all of staging: dimensions, then orders, then their children.
 
     Returns (table_name, rows, unresolved) per star table.  Dimensions are
-    written before any fact, so they stay even if a fact build fails.
+    committed before any fact, so they can be read even if a fact build fails.
     """
     wh = _attempt(spark, out, opts)
     report = []
@@ -312,7 +329,6 @@ def transform(
         wh.write("star", name, df)
         return (name, wh.star(name).count(), 0)
 
-
     dim_inputs = {
         "dim_customer": wh.staging("stg_customers"),
         "dim_product": S.product_rows(wh.staging("stg_products"), wh.staging("stg_category_translation")),
@@ -329,6 +345,7 @@ def transform(
         [lambda n=n, d=d: copy_fixed(n, d) for n, d in fixed.items()]
         + [lambda n=n, r=r: build_dim(n, r) for n, r in dim_inputs.items()]
     )
+    commit_dimensions(spark, wh, opts)
 
     def build_fact(name: str, resolved: DataFrame) -> tuple[str, int, int]:
         work = f"{wh.root}/_work/resolve/{name}"
@@ -364,6 +381,13 @@ def transform(
     return report
 
 
+def commit_dimensions(spark: SparkSession, wh: Warehouse, opts: RunOptions) -> None:
+    """Record that this attempt's dimensions are complete."""
+    attempt, buckets = wh.layout()
+    row = spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(buckets).alias("buckets"), ts_literal(opts.run_ts).alias("run_ts"))
+    _write(row.coalesce(1), f"{wh.root}/_dimensions")
+
+
 def commit(spark: SparkSession, wh: Warehouse, opts: RunOptions) -> None:
     """Record the mark and the attempt's layout; this last write commits the warehouse."""
     attempt, buckets = wh.layout()
@@ -406,6 +430,8 @@ def run_elt(
         previous = Warehouse(spark, prev)
         if mark is None and not full:
             mark = previous.mark()
+    if opts.strict:
+        validation_summary(sources, strict=True)
     wh = new_attempt(spark, out, opts)
     landed = land(spark, sources, wh, None if (previous is None or full) else mark_text(mark), until)
     staged = load_staging(spark, wh, previous, opts, landed)
@@ -472,6 +498,7 @@ def backfill_by_day(
             dim_mode=opts.dim_mode,
             statuses=opts.statuses,
             buckets=opts.buckets,
+            strict=opts.strict,
         )
         run_elt(spark, sources, out, prev=prev, opts=run_opts, until=until)
         if prev is not None and not keep_intermediate:

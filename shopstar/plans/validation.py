@@ -180,44 +180,54 @@ def calendar_range_violations(sources: dict[str, DataFrame], calendar: Calendar
 CHECKS = ("duplicate_key", "missing_required", "orphan", "out_of_bounds")
 
 
+def _row_violations(df: DataFrame, table: str) -> DataFrame:
+    """One row: rows with a repeated key, rows lacking a required value, rows out of bounds.
+
+    The rows of each key are counted once, with the row checks alongside, so
+    one scan and one shuffle of partial counts answer all three.
+    """
+    keys = SOURCE_KEYS[table]
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required_columns().get(table, ())], F.lit(False))
+    outside = reduce(lambda a, b: a | b, bounds_tests(table).values(), F.lit(False))
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing"), F.count_if(outside).alias("outside")
+    )
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return per_key.agg(
+        F.sum(F.when(keyed & (F.col("n") > 1), F.col("n"))).alias("duplicate_key"),
+        F.sum("missing").alias("missing_required"),
+        F.sum("outside").alias("out_of_bounds"),
+    )
+
+
+def _orphan_rows(sources: dict[str, DataFrame], table: str) -> DataFrame:
+    """One row: rows of ``table`` with at least one dangling reference."""
+    rows, dangling = sources[table], F.lit(False)
+    references = [r[1:] for r in SOURCE_REFERENCES if r[0] == table]
+    for i, (column, parent, parent_column) in enumerate(references):
+        known = sources[parent].select(F.col(parent_column).alias(f"_p{i}"), F.lit(True).alias(f"_ok{i}")).distinct()
+        rows = rows.join(known, F.col(column) == F.col(f"_p{i}"), "left")
+        dangling = dangling | (F.col(column).isNotNull() & F.col(f"_ok{i}").isNull())
+    return rows.agg(F.count_if(dangling).alias("orphan"))
+
+
 def validation_summary(sources: dict[str, DataFrame], strict: bool = False) -> DataFrame:
     """Violating rows per table and check; all 36 combinations, zeros included.
 
-    Each table is scanned once for the row-level checks (required values and
-    bounds); duplicate keys and orphans add one aggregation and one anti join
-    per reference.
+    Each table is read once for its keys, required values and bounds, and
+    once more, with its parents, if it has references.
     """
-    required = required_columns()
+    referring = {r[0] for r in SOURCE_REFERENCES}
     parts = []
     for t in SOURCE_TABLES:
-        df = sources[t]
-        keys = list(SOURCE_KEYS[t])
-        dup_keys = duplicate_keys(df, keys).select(*keys)
-        dup = df.join(dup_keys, keys, "left_semi").agg(F.count(F.lit(1)).alias("v"))
-        miss_test = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required.get(t, ())], F.lit(False))
-        bound_tests = list(bounds_tests(t).values())
-        bound_test = reduce(lambda a, b: a | b, bound_tests, F.lit(False))
-        row_checks = df.agg(F.count_if(miss_test).alias("m"), F.count_if(bound_test).alias("b"))
-        refs = [(c, p, pc) for ch, c, p, pc in SOURCE_REFERENCES if ch == t]
-        orphan_rows = df
-        if refs:
-            dangling = F.lit(False)
-            for i, (c, p, pc) in enumerate(refs):
-                parent = sources[p].select(F.col(pc).alias(f"_p{i}"), F.lit(True).alias(f"_ok{i}")).distinct()
-                orphan_rows = orphan_rows.join(parent, F.col(c) == F.col(f"_p{i}"), "left")
-                dangling = dangling | (F.col(c).isNotNull() & F.col(f"_ok{i}").isNull())
-            orph = orphan_rows.agg(F.count_if(dangling).alias("o"))
+        found = [_row_violations(sources[t], t)]
+        if t in referring:
+            found.append(_orphan_rows(sources, t))
         else:
-            orph = df.agg(F.lit(0).cast("bigint").alias("o"))
-        parts += [
-            dup.select(F.lit(t).alias("table_name"), F.lit("duplicate_key").alias("check"), F.col("v").alias("violations")),
-            row_checks.selectExpr(
-                f"'{t}' as table_name", "stack(2, 'missing_required', m, 'out_of_bounds', b) as (check, violations)"
-            ),
-            orph.select(F.lit(t).alias("table_name"), F.lit("orphan").alias("check"), F.col("o").alias("violations")),
-        ]
-    out = _union(parts).select("table_name", "check", F.col("violations").cast("bigint"))
-    if strict:
-        bad = out.where(F.col("violations") > 0)
-        _strict(bad, "validation", True)
+            found[0] = found[0].withColumn("orphan", F.lit(0))
+        for counts in found:
+            pairs = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in counts.columns)
+            parts.append(counts.selectExpr(f"'{t}' AS table_name", f"stack({len(counts.columns)}, {pairs}) AS (check, violations)"))
+    out = _union(parts)
+    _strict(out.where(F.col("violations") > 0), "validation", strict)
     return out

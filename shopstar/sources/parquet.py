@@ -23,3 +23,11 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
     """All requested source tables of a folder, by source name."""
     return {t: read_source(spark, folder, t) for t in tables}
+
+
+def source_state(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> tuple:
+    """What changes when any file of the source tables does: from paths, sizes and times, without reading contents."""
+    paths = [f"{folder.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())

@@ -44,11 +44,14 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema, from_epoch: int | None = None) -> DataFrame:
+def latest_per_key(
+    spark: SparkSession, sink: str, keys: list[str], schema, from_epoch: int | None = None, before: int | None = None
+) -> DataFrame:
     """The current table of an epoch-partitioned sink: each key's row from its latest epoch.
 
     ``from_epoch`` skips older epochs (partition pruning), for sinks whose
-    epoch ``from_epoch`` holds a full snapshot.
+    epoch ``from_epoch`` holds a full snapshot.  ``before`` leaves out that
+    epoch and later ones.
     """
     try:
         df = spark.read.parquet(sink)
@@ -56,6 +59,8 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], schema, from
         return spark.createDataFrame([], schema)
     if from_epoch is not None:
         df = df.where(F.col("epoch") >= from_epoch)
+    if before is not None:
+        df = df.where(F.col("epoch") < before)
     rest = [c for c in df.columns if c not in keys and c != "epoch"]
     best = F.max_by(F.struct(*rest), "epoch").alias("_r")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}") for c in rest])
@@ -105,15 +110,17 @@ class StagingStream:
         self.sink, self.quarantine, self.dropped = f"{root}/table", f"{root}/quarantine", f"{root}/dropped"
         self.snapshots, self.snapshot_every = f"{root}/snapshots", snapshot_every
 
-    def _last_snapshot(self) -> int | None:
+    def _last_snapshot(self, before: int | None = None) -> int | None:
         try:
-            return self.spark.read.parquet(self.snapshots).agg(F.max("epoch")).first()[0]
+            taken = self.spark.read.parquet(self.snapshots)
         except AnalysisException:
             return None
+        return (taken if before is None else taken.where(F.col("epoch") < before)).agg(F.max("epoch")).first()[0]
 
-    def current(self) -> DataFrame:
-        """The staging table as of the last committed micro-batch."""
-        return latest_per_key(self.spark, self.sink, list(self.spec.key), self._schema(), self._last_snapshot())
+    def current(self, before: int | None = None) -> DataFrame:
+        """The staging table as of the last micro-batch, or as it was before micro-batch ``before``."""
+        keys, snapshot = list(self.spec.key), self._last_snapshot(before)
+        return latest_per_key(self.spark, self.sink, keys, self._schema(), snapshot, before)
 
     def _schema(self):
         probe = merge_staging(self.spec, self._empty_batch(), None, "2000-01-01 00:00:00")
@@ -134,7 +141,8 @@ class StagingStream:
         accepted = prepared.where(F.col("_status") == ACCEPTED)
         keys = list(spec.key)
         snapshot = epoch_id > 0 and epoch_id % self.snapshot_every == 0
-        current = self.current()
+        # A retried micro-batch must not read what its first attempt left.
+        current = self.current(before=epoch_id)
         stored = current if snapshot else current.join(accepted.select(*keys), keys, "left_semi")
         _write_epoch(merge_staging(spec, accepted, stored, run_ts), self.sink, epoch_id)
         if snapshot:
@@ -157,16 +165,16 @@ def stream_to_staging(spark: SparkSession, folder: str, name: str, root: str | N
     return StagingStream(spark, name, root, products).run(read_table_stream(spark, folder, spec.source))
 
 
-def orders_to_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged orders after streaming every order file in ``folder``."""
+def orders_to_staging(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Staged orders after streaming every order file in ``folder``; a known ``root`` is resumed."""
     cols = list(STAGING_SPECS["stg_orders"].columns)
-    return stream_to_staging(spark, folder, "stg_orders").select(*cols)
+    return stream_to_staging(spark, folder, "stg_orders", root).select(*cols)
 
 
-def order_lines_to_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged order lines after streaming every order-line file in ``folder``."""
+def order_lines_to_staging(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Staged order lines after streaming every order-line file in ``folder``; a known ``root`` is resumed."""
     cols = list(STAGING_SPECS["stg_order_items"].columns)
-    return stream_to_staging(spark, folder, "stg_order_items").select(*cols)
+    return stream_to_staging(spark, folder, "stg_order_items", root).select(*cols)
 
 
 def _aggregate_stream(spark, agg: DataFrame, keys: list[str], root: str) -> DataFrame:
@@ -176,27 +184,35 @@ def _aggregate_stream(spark, agg: DataFrame, keys: list[str], root: str) -> Data
     return latest_per_key(spark, sink, keys, agg.schema)
 
 
+def _per_hour(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("orders")).select(
+        wall_clock("window.start").alias("window_start"),
+        wall_clock("window.end").alias("window_end"),
+        "orders",
+    )
+
+
 def hourly_order_counts(spark: SparkSession, folder: str, lateness: str = "30 days", root: str | None = None) -> DataFrame:
     """Distinct orders per purchase hour, event time with a lateness allowance.
 
     Repeated order rows are dropped within the watermark; windows are kept in
     state until the watermark passes them, and each micro-batch emits the
-    windows it changed.
+    windows it changed.  Orders dated over a day after the current time come
+    from wrong clocks, and one of them would move the watermark past all
+    later orders.  These few are counted by a query without a watermark.
     """
     root = root or new_scratch_dir(spark, "stream-hourly-orders")
     orders = (
         read_table_stream(spark, folder, "shop_orders")
         .where(F.col("order_purchase_timestamp").isNotNull())
         .withColumn("event_time", utc_instant("order_purchase_timestamp"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
-    counts = orders.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("orders")).select(
-        wall_clock("window.start").alias("window_start"),
-        wall_clock("window.end").alias("window_end"),
-        "orders",
     )
-    return _aggregate_stream(spark, counts, ["window_start"], root)
+    ahead = F.col("event_time") > F.current_timestamp() + F.expr("INTERVAL 1 DAY")
+    timely = orders.where(~ahead).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id"])
+    counts = _aggregate_stream(spark, _per_hour(timely), ["window_start"], root)
+    wrong = _per_hour(orders.where(ahead).dropDuplicates(["order_id"]))
+    both = counts.unionByName(_aggregate_stream(spark, wrong, ["window_start"], f"{root}/ahead"))
+    return both.groupBy("window_start", "window_end").agg(F.sum("orders").alias("orders"))
 
 
 def payment_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +185,38 @@ def test_committed_warehouse_reads_from_a_fresh_catalog(spark, first_run):
 def test_a_committed_warehouse_is_never_a_target(spark, odd_sources, first_run):
     with pytest.raises(ValueError, match="committed"):
         run_elt(spark, odd_sources, first_run[0])
+
+
+def test_strict_runs_stop_before_anything_is_written(spark, odd_sources):
+    from shopstar.plans.validation import ValidationError
+
+    out = new_scratch_dir(spark, "test-wh")
+    with pytest.raises(ValidationError):
+        run_elt(spark, odd_sources, out, opts=RunOptions(run_ts=T1, strict=True))
+    assert not os.path.exists(out)
+
+
+def test_dimensions_can_be_read_after_a_failed_fact(spark, odd_sources, first_run, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("no facts today")
+
+    out = new_scratch_dir(spark, "test-wh")
+    monkeypatch.setattr("shopstar.plans.star.resolve_orders", fail)
+    with pytest.raises(RuntimeError, match="no facts"):
+        run_elt(spark, odd_sources, out, opts=RunOptions(run_ts=T1))
+    failed, whole = Warehouse(spark, out), Warehouse(spark, first_run[0])
+    assert not failed.committed()
+    for t in ("dim_customer", "dim_product", "dim_seller", "dim_date", "dim_order_status"):
+        assert failed.dimension(t).exceptAll(whole.dimension(t)).isEmpty() and failed.dimension(t).count() == whole.star(t).count()
+
+
+def test_changed_sources_give_a_new_warehouse(spark, odd_sources):
+    from shopstar import jobs
+
+    folder = new_scratch_dir(spark, "test-src")
+    for t, df in odd_sources.items():
+        df.write.parquet(f"{folder}/{t}.parquet")
+    first = jobs.full_load(spark, folder)
+    assert jobs.full_load(spark, folder).root == first.root
+    odd_sources["sellers"].limit(1).write.mode("append").parquet(f"{folder}/sellers.parquet")
+    assert jobs.full_load(spark, folder).root != first.root

@@ -47,17 +47,29 @@ def test_calendar_size_weekends_and_spot_checks(spark):
         assert got == expected[r.date_id]
 
 
-def test_calendar_matches_python_datetime(spark):
-    rows = dim_date(spark, Calendar("2020-12-25", 20)).collect()
+def _python_day(d: dt.date) -> tuple:
+    """All calendar attributes of a day, from the standard library."""
+    iso = d.isocalendar()
+    quarter = (d.month + 2) // 3
+    after = lambda year, month: dt.date(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
+    ending = "th" if d.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(d.day % 10, "th")
+    monday = d - dt.timedelta(days=d.weekday())
+    return (
+        *(int(d.strftime("%Y%m%d")), d, f"{d.day}{ending}", d.strftime("%A"), d.timetuple().tm_yday),
+        *((d.day + 6) // 7, iso.week, f"{iso.year}-W{iso.week:02d}"),
+        *(d.month, d.strftime("%B"), d.strftime("%b")),
+        *(quarter, ["First", "Second", "Third", "Fourth"][quarter - 1], d.year),
+        *(monday, monday + dt.timedelta(days=6), d.replace(day=1), after(d.year, d.month)),
+        *(dt.date(d.year, 3 * quarter - 2, 1), after(d.year, 3 * quarter), dt.date(d.year, 1, 1), dt.date(d.year, 12, 31)),
+        *(d.strftime("%m%Y"), d.strftime("%m%d%Y"), "weekend" if d.weekday() >= 5 else "weekday"),
+    )
+
+
+def test_every_calendar_column_matches_python_datetime(spark):
+    rows = dim_date(spark, Calendar("2019-12-25", 800)).collect()
+    assert len(rows) == 800
     for r in rows:
-        d = r.date_actual
-        assert r.date_id == int(d.strftime("%Y%m%d"))
-        assert r.week_of_year == d.isocalendar()[1]
-        assert r.day_name == d.strftime("%A") and r.month_name == d.strftime("%B")
-        assert r.month_name_abbreviated == d.strftime("%b")
-        assert r.mmddyyyy == d.strftime("%m%d%Y") and r.mmyyyy == d.strftime("%m%Y")
-        assert r.weekend_indr == ("weekend" if d.weekday() >= 5 else "weekday")
-        assert r.last_day_of_week - r.first_day_of_week == dt.timedelta(days=6)
+        assert tuple(r) == _python_day(r.date_actual)
 
 
 def test_whole_number_rounds_half_to_even(spark):

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from shopstar import jobs
 from shopstar.session import new_scratch_dir
 from shopstar.sources.parquet import read_sources
 from shopstar.streaming import jobs as streams
+from shopstar.tables import SOURCE_SCHEMAS
 
 
 def _same(a, b):
@@ -82,3 +84,45 @@ def test_staging_stream_snapshots_bound_the_history(spark, odd):
     cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
             "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
     assert _same(out.select(*cols), jobs.stg_orders(spark, odd).select(*cols))
+
+
+def _arrive(spark, folder, name, orders):
+    """One more file of made-up orders: (order_id, purchase time)."""
+    schema = SOURCE_SCHEMAS["shop_orders"]
+    rows = [tuple({"order_id": o, "order_purchase_timestamp": t}.get(f) for f in schema.fieldNames()) for o, t in orders]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/tmp-{name}")
+    part = next(f for f in os.listdir(f"{folder}/tmp-{name}") if f.endswith(".parquet"))
+    os.rename(f"{folder}/tmp-{name}/{part}", f"{folder}/{name}.parquet")
+
+
+def test_a_far_future_clock_does_not_hide_later_orders(spark):
+    folder, root = new_scratch_dir(spark, "test-stream-src"), new_scratch_dir(spark, "test-stream")
+    day = dt.datetime(2023, 5, 1, 10, 30)
+    _arrive(spark, folder, "shop_orders-1", [("a", day), ("a", day), ("b", dt.datetime(2081, 1, 1, 5))])
+    assert streams.hourly_order_counts(spark, folder, root=root).count() == 2
+    _arrive(spark, folder, "shop_orders-2", [("c", day + dt.timedelta(hours=1)), ("d", day - dt.timedelta(days=2)), ("e", day)])
+    got = {r.window_start: r.orders for r in streams.hourly_order_counts(spark, folder, root=root).collect()}
+    hour = day.replace(minute=0)
+    assert got == {
+        hour: 2,
+        hour + dt.timedelta(hours=1): 1,
+        hour - dt.timedelta(days=2): 1,
+        dt.datetime(2081, 1, 1, 5): 1,
+    }
+
+
+def test_staging_streams_resume_and_retry(spark, odd):
+    root = new_scratch_dir(spark, "test-stream")
+    first = streams.orders_to_staging(spark, odd, root)
+    n = first.count()
+    assert n == streams.orders_to_staging(spark, odd, root).count()
+    lines = new_scratch_dir(spark, "test-stream")
+    assert streams.order_lines_to_staging(spark, odd, lines).count() == streams.order_lines_to_staging(spark, odd, lines).count()
+
+    # The same micro-batch twice, as after a failure between its writes and its commit.
+    stream = streams.StagingStream(spark, "stg_orders", new_scratch_dir(spark, "test-stream"))
+    batch = read_sources(spark, odd, ["shop_orders"])["shop_orders"]
+    stream.process(batch, 0)
+    stream.process(batch, 0)
+    assert stream.current().count() == n
+    assert stream.current().where("created_at <> updated_at").isEmpty()
