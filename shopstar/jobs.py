@@ -15,7 +15,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import approx, learn, reports, validation
+from .plans import approx, learn, marts, reports, validation
 from .plans.elt import STAR_TABLES, RunOptions, Warehouse, land, load_staging, run_elt, table_counts
 from .plans.extract import extract, extract_to_csv, extracted_rows_per_order, high_water_mark
 from .plans.staging import ACCEPTED, prepare
@@ -254,6 +254,24 @@ def freight_ratio_by_category(spark, source_dir):
     return reports.freight_ratio_by_category(_star(spark, source_dir))
 
 
+def daily_order_backlog(spark, source_dir):
+    """Orders per day and stage of their lifecycle, and how many are still open."""
+    return marts.daily_order_backlog(_star(spark, source_dir))
+
+
+def order_line_mart(spark, source_dir):
+    """Write one flat table of order lines with all their details, and read it back."""
+    path = new_scratch_dir(spark, "order-line-mart")
+    lines = marts.order_lines_flat(_star(spark, source_dir))
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+def sales_cube(spark, source_dir):
+    """Delivered sales with subtotals per period, category and customer state."""
+    return marts.sales_cube(_star(spark, source_dir))
+
+
 # ---- reports over staging -------------------------------------------------
 
 

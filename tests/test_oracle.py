@@ -26,6 +26,9 @@ QUERIES = {
     "category_pair_copurchase": jobs.category_pair_copurchase,
     "seller_running_revenue": jobs.seller_running_revenue,
     "freight_ratio_by_category": jobs.freight_ratio_by_category,
+    "daily_order_backlog": jobs.daily_order_backlog,
+    "order_line_mart": jobs.order_line_mart,
+    "sales_cube": jobs.sales_cube,
     "status_funnel_monthly": jobs.status_funnel_monthly,
     "fulfillment_time_stats": jobs.fulfillment_time_stats,
     "review_word_counts": jobs.review_word_counts,
