@@ -411,12 +411,15 @@ def run_elt(
     mark=None,
     full: bool = False,
     until=None,
+    lookback_days: int = 0,
 ) -> DataFrame:
     """One warehouse run: (layer, table_name, rows) for every table written.
 
     With ``prev`` the run is incremental from the mark stored there (or from
     an explicit, earlier ``mark`` to re-extract late data; the merges make that
     safe); ``full=True`` re-extracts everything into the stored warehouse.
+    ``lookback_days`` moves the stored mark back, so that late orders, status
+    changes and late reviews of recent orders are picked up every run.
     Without ``prev``, everything is loaded into empty staging.  ``until``
     extracts only orders purchased before it (and their children).
     """
@@ -430,6 +433,8 @@ def run_elt(
         previous = Warehouse(spark, prev)
         if mark is None and not full:
             mark = previous.mark()
+            if mark is not None:
+                mark -= _dt.timedelta(days=lookback_days)
     if opts.strict:
         validation_summary(sources, strict=True)
     wh = new_attempt(spark, out, opts)

@@ -61,6 +61,18 @@ def top_categories(star: dict[str, DataFrame], status: str = "delivered", k: int
     )
 
 
+def order_outcomes(star: dict[str, DataFrame]) -> DataFrame:
+    """Status, delivery day and number of reviews per order."""
+    codes = star["dim_order_status"].select("status_id", "status_code")
+    reviews = star["fct_order_reviews"].groupBy("order_id").agg(F.count(F.lit(1)).alias("reviews"))
+    return (
+        star["fct_order"]
+        .join(F.broadcast(codes), "status_id")
+        .join(reviews, "order_id", "left")
+        .select("order_nk", "status_code", "delivered_customer_date_id", F.coalesce("reviews", F.lit(0)).alias("reviews"))
+    )
+
+
 def delivery_delta(fct_order: DataFrame) -> DataFrame:
     """Days from estimated to actual delivery day per order; positive when late."""
     return fct_order.select(
