@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -82,6 +83,15 @@ def _comparable(df):
     return df.drop("id", "created_at", "updated_at")
 
 
+def test_a_run_can_look_back_from_the_stored_mark(spark, odd_sources, first_run):
+    out = new_scratch_dir(spark, "test-wh")
+    run = run_elt(spark, odd_sources, out, prev=first_run[0], opts=RunOptions(run_ts=T2), lookback_days=30)
+    landed = {r.table_name: r.rows for r in run.collect() if r.layer == "landing"}
+    since = Warehouse(spark, first_run[0]).mark() - dt.timedelta(days=30)
+    recent = odd_sources["shop_orders"].where(F.col("order_purchase_timestamp") > F.lit(since).cast("timestamp_ntz"))
+    assert landed["shop_orders"] == recent.count() > 0
+
+
 def test_split_load_equals_full_load(spark, sf001):
     src = read_sources(spark, sf001)
     full = new_scratch_dir(spark, "test-wh")
