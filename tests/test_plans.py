@@ -1,8 +1,11 @@
-"""Plan checks: no Python UDFs, no cartesian products, pruned scans."""
+"""Plan checks: no Python UDFs, no cartesian products, pruned scans, split hot keys."""
+
+import os
 
 import pytest
 
 from shopstar import jobs
+from shopstar.plans.star import resolve_items
 
 
 def _plan(df):
@@ -26,3 +29,27 @@ def test_plan_has_no_python_udf_or_cartesian(spark, sf001, name):
 def test_flagship_scan_is_pruned(spark, sf001):
     plan = _plan(jobs.top_categories_delivered(spark, sf001))
     assert "ReadSchema: struct<order_id:string,product_id:string,price:decimal(10,2)>" in plan
+
+
+def test_frequent_seller_is_split_over_tasks(spark, data_root):
+    wh = jobs.full_load(spark, os.path.join(data_root, "sf0.1"))
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        lines = resolve_items(
+            wh.staging("stg_order_items"), wh.star("fct_order"), wh.star("dim_product"), wh.star("dim_seller")
+        )
+        lines.collect()
+        final = _plan(lines).split("Initial Plan")[0]
+        assert "SortMergeJoin(skew=true) [seller_id" in final
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
