@@ -5,8 +5,10 @@ for words never seen there it is the word's own discounted probability, times
 the backoff weight that makes the distribution sum to exactly 1.
 
 Bigrams are counted where their second word's tokens meet, split by range of
-the word's hash, so its own count is known there too.  The same tokens are
-scored in that place: what a text's probability needs of a bigram's or word's
+the word's hash, so its own count is known there too.  Words with too many
+tokens for that are counted first and spread over ranges by the word before
+them, and pairs of words with too many tokens are spread by chunk of text.  The
+same tokens are scored in that place: what a text's probability needs of a bigram's or word's
 count is added up per text, and only sums travel on.  Backoff weights form a
 stored table with a row per context word; texts look up those of contexts
 followed by something unseen.
@@ -31,10 +33,10 @@ from .shared import stored
 K = 5
 #: Blanks are never words, so these hashes are free.
 START, END = (np.uint64(xxh3_64_intdigest(b)) for b in (b"\t", b"\n"))
-#: A word with more than this share of all tokens is split over all ranges by its predecessor.
-HOT = 1e-3
 #: Tokens sent together, and tokens for each range.
 CHUNK, RANGE = 1 << 21, 1 << 21
+#: Tokens of one word, and of one pair of words, that a range takes; what has more is spread over several.
+WORD_LOT, PAIR_LOT = RANGE >> 6, RANGE >> 4
 #: Six of the eight bytes of a context's hash are enough to tell contexts apart.
 CONTEXT = np.uint64((1 << 48) - 1)
 PACKED = "words binary, counts binary, repeats binary, contexts binary, texts binary"
@@ -53,10 +55,57 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashed, cuts[1:], END), np.diff(cuts) + 1
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where sorted ``keys`` hold each value, -1 for those they don't hold."""
+    if not len(keys):
+        return np.full(len(values), -1)
+    at = np.searchsorted(keys, values)
+    np.minimum(at, len(keys) - 1, out=at)
+    at[keys[at] != values] = -1
+    return at
+
+
+def _shifted(values: np.ndarray, lengths: np.ndarray, start) -> np.ndarray:
+    """For each token the value of the one before it; ``start`` for the first of a text."""
+    before = np.empty_like(values)
+    before[:1], before[1:] = start, values[:-1]
+    before[np.cumsum(lengths)[:-1]] = start
+    return before
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few texts at a time, so that their tokens take little memory."""
     for batch in batches:
-        word, n = np.unique(tokens(batch.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "n": n})
+        yield from (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        word, lengths = tokens(batch.column("text"))
+        train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), lengths)
+        for learned in (True, False):
+            found, n = np.unique(word[train == learned], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": n * learned, "size": n})
+
+
+def _count_pairs(often: np.ndarray):
+    """Texts in, counts of the pairs of which both words are among the sorted ``often`` out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = _places(often, np.array([START]))[0]
+        for batch in _slices(batches):
+            word, lengths = tokens(batch.column("text"))
+            train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), lengths)
+            place = _places(often, word)
+            before = _shifted(place, lengths, start)
+            both = (place >= 0) & (before >= 0)
+            pair, train = (place * len(often) + before)[both], train[both]
+            for learned in (True, False):
+                found, n = np.unique(pair[train == learned], return_counts=True)
+                words = (often[k].view(np.int64) for k in np.divmod(found, len(often)))
+                yield pa.RecordBatch.from_pydict(dict(zip(("word", "before"), words, strict=True)) | {"n": n * learned, "size": n})
+
+    return run
 
 
 def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -76,16 +125,46 @@ def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
     return np.append(1.0, np.where((found > 0) & (found < 1), found, plain))
 
 
+def _pair_keys(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash for each word and its context."""
+    return word ^ ((before & CONTEXT) * np.uint64(0x9E3779B97F4A7C15))
+
+
+class Frequent:
+    """Words or pairs with too many tokens for one range: their counts in training and how many ranges they take."""
+
+    def __init__(self, keys: np.ndarray, counts: list[int], sizes: list[int], lot: int, parts: int):
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.counts = np.array(counts, np.int64)[order]
+        self._ranges = np.append(np.minimum(parts, 1 + np.array(sizes, np.int64)[order] // lot), 1)
+
+    def ranges(self, keys: np.ndarray) -> np.ndarray:
+        """Over how many ranges the tokens of each key are spread."""
+        return self._ranges[_places(self.keys, keys)]
+
+    def counted(self, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The known counts of frequent keys, ``own`` for others."""
+        at = _places(self.keys, keys)
+        return np.where(at >= 0, np.append(self.counts, 0)[at], own)
+
+
 @dataclass
 class Unigrams:
-    """What every task must know of single words: bounded, whatever the corpus."""
+    """What every task must know of single words, and of what is too frequent for one range.
+
+    The number of frequent words and pairs is bounded by that of ranges.
+    """
 
     total: int
     distinct: int
     factors: np.ndarray
     unseen: float
-    hot: np.ndarray
-    hot_counts: np.ndarray
+    parts: int
+    words: Frequent
+    pairs: Frequent
+    #: Word, context and training count of each frequent pair.
+    pair_rows: np.ndarray
 
     def probability(self, count: np.ndarray) -> np.ndarray:
         """Discounted probability of words with these counts; unseen words share what the others lost."""
@@ -93,34 +172,56 @@ class Unigrams:
         return np.where(count > 0, known, self.unseen)
 
 
-def unigrams(words: DataFrame) -> Unigrams:
-    """Totals, discounts and very frequent words of a table ``word, n``."""
-    row = words.agg(F.count("*").alias("distinct"), F.sum("n").alias("total")).first()
-    total = row.total or 0
-    small = words.where(F.col("n") <= K + 1).groupBy("n").count().collect()
+def unigrams(texts: DataFrame) -> Unigrams:
+    """Totals, discounts and what is very frequent in a table ``text, train``."""
+    counts = [F.sum(c).alias(c) for c in ("n", "size")]
+    words = texts.select("text", "train").mapInArrow(_count_words, "word long, n long, size long")
+    words = stored(words.groupBy("word").agg(*counts), "katz-words")
+    row = words.agg(F.count_if(F.col("n") > 0).alias("distinct"), F.sum("n").alias("total"), F.sum("size").alias("size")).first()
+    total, parts = row.total or 0, 1 + (row["size"] or 0) // RANGE
+    small = words.where(F.col("n").between(1, K + 1)).groupBy("n").count().collect()
     factors = good_turing({r["n"]: r["count"] for r in small})
     lost = sum(r["n"] * r["count"] * (1 - factors[r["n"]]) for r in small if r["n"] <= K)
-    hot = sorted((r["word"], r["n"]) for r in words.where(F.col("n") > max(1, HOT * total)).collect())  # at most 1 / HOT
-    keys = np.array([w for w, _ in hot], np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    counts = np.array([n for _, n in hot], np.int64)
+
+    hashes = lambda rows, name: np.array([r[name] for r in rows], np.int64).view(np.uint64)
+    hot = words.where(F.col("size") > WORD_LOT).collect()
+    often = hashes([r for r in hot if r["size"] > PAIR_LOT], "word")
+    if END in often:
+        often = np.append(often, START)  # as many texts start as end
+    pairs = []
+    if len(often):
+        found = texts.select("text", "train").mapInArrow(_count_pairs(np.sort(often)), "word long, before long, n long, size long")
+        pairs = found.groupBy("word", "before").agg(*counts).where(F.col("size") > PAIR_LOT).collect()
+    word, before = hashes(pairs, "word"), hashes(pairs, "before") & CONTEXT
     # One token more than was counted keeps something for unseen words in any corpus.
-    return Unigrams(total, row.distinct, factors, (lost + 1) / (total + 1), keys[order], counts[order])
+    return Unigrams(
+        *(total, row.distinct, factors, (lost + 1) / (total + 1), parts),
+        Frequent(hashes(hot, "word"), [r["n"] for r in hot], [r["size"] for r in hot], WORD_LOT, parts),
+        Frequent(_pair_keys(word, before), [r["n"] for r in pairs], [r["size"] for r in pairs], PAIR_LOT, parts),
+        np.array([word, before, hashes(pairs, "n")]),
+    )
 
 
-def _hot_counts(word: np.ndarray, known: Unigrams) -> np.ndarray:
-    """Counts of very frequent words, 0 for others."""
-    if not len(known.hot):
-        return np.zeros(len(word), np.int64)
-    at = np.minimum(np.searchsorted(known.hot, word), len(known.hot) - 1)
-    return np.where(known.hot[at] == word, known.hot_counts[at], 0)
+def _ranges(known: Unigrams, word: np.ndarray, before: np.ndarray, turn: int) -> np.ndarray:
+    """The range that each token of a chunk goes to."""
+    parts = np.empty(len(word), np.int32)
+    for at in range(0, len(word), 1 << 16):
+        w, b = word[at : at + (1 << 16)], before[at : at + (1 << 16)]
+        home = ((w >> np.uint64(32)) * np.uint64(known.parts) >> np.uint64(32)).astype(np.int64)
+        home += (b % known.words.ranges(w).astype(np.uint64)).astype(np.int64)
+        # Frequent pairs take turns: each quarter of a chunk sends them to the next of their ranges.
+        turns = turn + np.arange(at, at + len(w)) // (CHUNK // 4)
+        parts[at : at + len(w)] = (home + turns % known.pairs.ranges(_pair_keys(w, b))) % known.parts
+    return parts
 
 
-def _send(known: Unigrams, parts: int):
+def _send(known: Unigrams):
     """Texts in; for every range of words one packed row with its tokens, their predecessors and texts out."""
+    parts = known.parts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
+        turn = TaskContext.get().partitionId()
+        chunk = turn << 32
         for batch in batches:
             at = 0
             sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
@@ -131,13 +232,12 @@ def _send(known: Unigrams, parts: int):
                 at, chunk = stop, chunk + 1
                 word, n = tokens(some.column("text"))
                 text = np.repeat(np.arange(len(n), dtype=np.uint16), n)
-                before = np.append(START, word[:-1])
-                before[np.cumsum(n)[:-1]] = START
-                key = np.where(_hot_counts(word, known) > 0, word ^ (before * np.uint64(0x9E3779B97F4A7C15)), word)
-                part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                before &= CONTEXT
+                before = _shifted(word, n, START) & CONTEXT
+                part = _ranges(known, word, before, turn)
+                turn += 1 + len(word) // (CHUNK // 4)
                 order = np.lexsort((before, word, part))
-                word, before, text, part = word[order], before[order], text[order], part[order]
+                word, part = word[order], part[order]
+                before, text = before[order], text[order]
                 cuts = np.searchsorted(part, np.arange(parts + 1))
                 ids, train = some.column("doc_id").to_pylist(), some.column("train").to_numpy(zero_copy_only=False)
                 flags = np.packbits(train).tobytes()
@@ -211,19 +311,23 @@ def _score(known: Unigrams):
         text = np.concatenate([t + np.int32(at) for at, (_, _, t) in zip(first, parts, strict=False)])
         parts.clear()
         order = np.lexsort((before, word))
-        word, before, text = word[order], before[order], text[order]
+        word = word[order]
+        before = before[order]
+        text = text[order]
         del order
 
         # Counts of words and of bigrams; each bigram's share of its tokens' sums.
         train = learned[text].view(np.int8)
         at, grams = _starts(word), _starts(word, before)
-        hot = _hot_counts(word[at], known)
-        ones = np.where(hot > 0, hot, np.add.reduceat(train, at, dtype=np.int64))
+        ones = known.words.counted(word[at], np.add.reduceat(train, at, dtype=np.int64))
         ones = np.repeat(ones, np.diff(np.append(np.searchsorted(grams, at), len(grams))))
-        twos = np.add.reduceat(train, grams, dtype=np.int64)
         before = before[grams]
+        place = _places(known.pairs.keys, _pair_keys(word[grams], before))
+        spread = np.flatnonzero(place >= 0)
+        twos = np.add.reduceat(train, grams, dtype=np.int64)
+        twos[spread] = known.pairs.counts[place[spread]]
         size = np.diff(np.append(grams, len(word)))
-        del word, train
+        del word, train, place
         single = known.probability(ones)
         fixed = np.where(twos > K, np.log10(np.maximum(twos, 1)), 0.0) + np.where(twos == 0, np.log10(single), 0.0)
         # A token is also the context of the next one; the text's end stands for its start, which is as frequent.
@@ -235,8 +339,13 @@ def _score(known: Unigrams):
         chunks = np.array([r["chunk"] for r in rows])
         out = [_rows("text", key=chunks, ids=[r["ids"] for r in rows], lengths=[r["lengths"] for r in rows], sums=own)]
 
+        # Of a frequent pair's ranges none has all its tokens: each pair is counted for its context in one range.
         seen = twos > 0
-        context, pairs, single = before[seen], twos[seen], single[seen]
+        seen[spread] = False
+        words, contexts, n = known.pair_rows[:, rows[0]["part"] :: known.parts]
+        words, contexts, n = words[n > 0], contexts[n > 0], n[n > 0].astype(np.int64)
+        context, pairs = np.append(before[seen], contexts), np.append(twos[seen], n)
+        single = np.append(single[seen], known.probability(known.words.counted(words, n)))
         order = np.argsort(context, kind="stable")
         context, pairs, single = context[order], pairs[order], single[order]
         if len(context):
@@ -277,10 +386,8 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     train = F.coalesce(train, F.lit(False))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), train.alias("train"))
-    words = texts.where("train").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word")
-    known = unigrams(stored(words.agg(F.sum("n").alias("n")), "katz-words"))
-
-    sent = texts.mapInArrow(_send(known, 1 + known.total // RANGE), PACKED)
+    known = unigrams(texts)
+    sent = texts.mapInArrow(_send(known), PACKED)
     counted = stored(sent.groupBy("part").applyInArrow(_score(known), COUNTED), "katz-counted")
     row = counted.agg(*(F.sum(f"n{r}").alias(f"n{r}") for r in range(1, K + 2))).first()
     factors = good_turing({r: row[f"n{r}"] or 0 for r in range(1, K + 2)}).tolist()

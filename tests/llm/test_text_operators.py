@@ -166,7 +166,11 @@ def test_language_model_counts_and_beats_single_words(docs, rows):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
-def test_backoff_model_matches_a_direct_one_that_sums_to_one(docs, rows):
+@pytest.mark.parametrize("lot", [None, 8])
+def test_backoff_model_matches_a_direct_one_that_sums_to_one(docs, rows, monkeypatch, lot):
+    if lot:  # many words and pairs are then spread over ranges
+        for name, value in {"RANGE": 16 * lot, "CHUNK": 16 * lot, "WORD_LOT": lot, "PAIR_LOT": lot}.items():
+            monkeypatch.setattr(katz, name, value)
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t, *_ in rows}
     single, after = Counter(), {}
     for i, words in tokens.items():
@@ -195,6 +199,19 @@ def test_backoff_model_matches_a_direct_one_that_sums_to_one(docs, rows):
         assert r.score == pytest.approx(direct, rel=1e-5)
 
 
+@pytest.mark.parametrize("learned", [True, False])
+def test_a_pair_that_fills_a_third_of_the_corpus_is_spread_over_ranges(spark, monkeypatch, learned):
+    for name, value in {"RANGE": 4096, "CHUNK": 1024, "WORD_LOT": 64, "PAIR_LOT": 256}.items():
+        monkeypatch.setattr(katz, name, value)
+    texts = [("same " * 100 + " ".join(f"w{i}x{k}" for k in range(200)), learned) for i in range(200)]
+    texts = spark.createDataFrame(texts, "text string, train boolean").withColumn("doc_id", F.monotonically_increasing_id())
+    known = katz.unigrams(texts)
+    sent = texts.mapInArrow(katz._send(known), katz.PACKED).groupBy("part").agg((F.sum(F.length("texts")) / 2).alias("n"))
+    sizes = [r.n for r in sent.collect()]
+    assert len(sizes) == known.parts == 15 and sum(sizes) == 200 * 301
+    assert max(sizes) < 1.5 * katz.RANGE
+
+
 def test_languages_are_learned_and_held_out(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     found = language.identify(docs, F.col("doc_id") % 4 != 2).join(docs.select("doc_id", "lang", "text"), "doc_id")
