@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import BLANKS, stored
+from .shared import BLANKS, row_by_row, stored
 
 #: Fingerprints in one filter at most; a partition with more writes several.
 FILTER_ITEMS = 1 << 20
@@ -177,9 +177,10 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows :func:`exact_copies` drops.
+    """``docs`` without the rows :func:`exact_copies` drops.  Rows that share a ``doc_id`` are judged each."""
 
-    Rows are told apart by ``doc_id``: those that share one stay or go together.
-    """
-    dropped = exact_copies(docs).groupBy("doc_id").agg(F.max("kept").alias("_kept")).where("NOT _kept").select("doc_id")
-    return docs.join(stored(dropped, "exact-dropped"), "doc_id", "left_anti").select(docs.columns)
+    def drop(rows: DataFrame) -> DataFrame:
+        dropped = exact_copies(rows).where("NOT kept").select("doc_id")
+        return rows.join(stored(dropped, "exact-dropped"), "doc_id", "left_anti").select(rows.columns)
+
+    return row_by_row(docs, drop)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from .components import connected_components
-from .shared import rows_of, stored, utf8
+from .shared import row_by_row, rows_of, stored, utf8
 
 #: Texts on each side of one comparison task; larger candidate groups are cut into slices.
 SLICE = 1024
@@ -165,6 +165,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each class of :func:`near_duplicates`: the one that names it."""
-    dropped = near_duplicates(docs, **options).where("doc_id <> class_id").select("doc_id")
-    return docs.join(stored(dropped, "near-dropped"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each class of :func:`near_duplicates`: the one that names it.
+
+    Rows that share a ``doc_id`` are judged each.
+    """
+
+    def drop(rows: DataFrame) -> DataFrame:
+        dropped = near_duplicates(rows, **options).where("doc_id <> class_id").select("doc_id")
+        return rows.join(stored(dropped, "near-dropped"), "doc_id", "left_anti").select(rows.columns)
+
+    return row_by_row(docs, drop)

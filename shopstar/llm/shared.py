@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,18 @@ def numbered(df: DataFrame, order: list[Column], name: str, purpose: str) -> Dat
     return moved.withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
 
 
+def row_by_row(docs: DataFrame, drop: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``drop(docs)`` for a ``drop`` that tells rows apart by ``doc_id``, also where rows share one or have none.
+
+    Only then rows are numbered, in the order of their ids, and judged by number.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return drop(docs)
+    rows = docs.withColumns({"_own_id": F.col("doc_id"), "_at": F.monotonically_increasing_id()}).drop("doc_id")
+    kept = drop(numbered(rows, [F.col("_own_id").asc_nulls_last(), F.col("_at")], "doc_id", "numbered-rows"))
+    return kept.select(*(F.col("_own_id").alias(c) if c == "doc_id" else c for c in docs.columns))
+
+
 def rows_of(batches: Iterator[pa.RecordBatch], step: int = 256) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, a few at a time made into Python objects."""
     for batch in batches:

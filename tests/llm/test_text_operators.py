@@ -89,6 +89,18 @@ def test_exact_copies_match_brute_force(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_copies, near_dup.drop_near_duplicates])
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark, drop):
+    first, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, first, "x"), (1, first, "x"), (2, other, "y"), (2, first, "y"), (2, other, "y"), (None, other, "z"), (None, first + " c", "z"), (3, "c d e f g h", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = drop(docs)
+    assert kept.columns == docs.columns
+    found = Counter((r.text or "").split()[0] for r in kept.collect())
+    # The text with one more word is no exact copy.
+    assert found == {"a0": 2 if drop is exact_dedup.drop_exact_copies else 1, "b0": 1, "c": 1}
+
+
 def test_quotient_filters_merge_without_loss():
     rng = np.random.default_rng(2)
     parts = [rng.choice(rng.integers(0, 1 << 63, 400, np.uint64) * np.uint64(2), n) for n in (0, 1, 500, 3000)]
