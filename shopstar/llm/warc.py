@@ -64,7 +64,7 @@ def _record(row_id: str, kind: Column) -> Column:
         ),
     ).otherwise("")
     return F.concat(
-        *(F.lit("WARC/1.1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col(row_id)),
+        *(F.lit("WARC/1.1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(row_id).cast("string"), F.lit("none"))),
         *(F.lit(">\r\nWARC-Target-URI: "), uri, F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("payload_digest")),
         *(F.lit("\r\n"), refers, F.lit("Content-Type: application/http;msgtype=response\r\nContent-Length: ")),
         *((F.octet_length(reply) + F.octet_length(body)).cast("string"), F.lit("\r\n\r\n"), reply, body),
@@ -76,7 +76,8 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest id is a response and the others revisit it.  Null html
-    is an empty payload.  Rows that repeat a ``page_id`` are written each.
+    is an empty payload.  Rows that repeat a ``page_id`` are written each, and
+    a page without one gets the record id ``urn:page:none``.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     size = F.octet_length(html).cast("long")
@@ -85,10 +86,11 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     # Only pages that share a payload take part in the joins that follow.
     firsts = digests.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
     firsts = stored(firsts.agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n"), "warc-firsts")
-    revisits = digests.join(firsts, "payload_digest").where("page_id <> _first").select("page_id", "_first").distinct()
+    revisits = digests.join(firsts, "payload_digest").where("page_id <> _first").select("page_id", "payload_digest", "_first").distinct()
     revisits = stored(revisits, "warc-revisits")
-    whole = pages.select("page_id", "url", html.alias("_html")).join(revisits, "page_id", "left")
-    whole = whole.withColumns({"payload_digest": base32_sha1(F.col("_html").cast("binary")), "payload_bytes": F.octet_length("_html")})
+    whole = pages.select("page_id", "url", html.alias("_html"), base32_sha1(html.cast("binary")).alias("payload_digest"), size.alias("payload_bytes"))
+    # Rows that share an id may have different payloads, of which only some are known from elsewhere.
+    whole = whole.join(revisits, ["page_id", "payload_digest"], "left")
     kind = F.when(F.col("_first").isNull(), "response").otherwise("revisit")
     records = whole.select(_record("page_id", kind).alias("value"))
     records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
@@ -214,8 +216,8 @@ def read_warc(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def page_records(records: DataFrame) -> DataFrame:
-    """Records written by :func:`write_warc`, by page id."""
-    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
+    """Records written by :func:`write_warc`, by page id; null for pages without one."""
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return records.select(
         number("record_id").alias("page_id"),
         *("payload_bytes", "payload_digest", "record_type"),

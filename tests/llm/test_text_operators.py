@@ -260,6 +260,16 @@ def test_archives_round_trip(spark):
     assert texts == {f"urn:page:{p}": h or "" for p, _, h in pages if p not in (3, 4)}
 
 
+def test_archives_keep_every_payload_of_pages_that_share_an_id_or_have_none(spark):
+    pages = [(1, "u", "first"), (2, "u", "first"), (2, "u", "second"), (None, "u", "third"), (None, "u", "third")]
+    path = new_scratch_dir(spark, "test-warc")
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), path)
+    records = warc.read_warc(spark, path)
+    assert Counter(bytes(r.payload or b"").decode() for r in records.collect()) == {"first": 1, "": 1, "second": 1, "third": 2}
+    found = Counter((r.page_id, r.record_type, r.refers_to) for r in warc.page_records(records).collect())
+    assert found == {(1, "response", None): 1, (2, "revisit", 1): 1, (2, "response", None): 1, (None, "response", None): 2}
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     turn = "array<struct<role:string,text:string>>"
