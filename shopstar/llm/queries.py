@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_scratch_dir
-from . import exact_dedup, katz, language, mixing, near_dup, packing, quality, repeats, warc
+from . import exact_dedup, katz, language, mixing, near_dup, packing, quality, repeats, token_files, warc
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +77,10 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = fold(10) == 0
     scored = katz.score_texts(_documents(spark, source_dir), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in files of token ids, read back from them."""
+    path = new_scratch_dir(spark, "token-ids")
+    token_files.write_token_ids(_documents(spark, source_dir), path, vocabulary("byte_bpe_50k.json"))
+    return token_files.read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

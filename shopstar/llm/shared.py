@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -27,6 +28,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that Python tasks open the place that Spark means."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return re.sub("^file:/+", "file:///", full)
+
+
 def numbered(df: DataFrame, order: list[Column], name: str, purpose: str) -> DataFrame:
     """``df`` with ``name``: each row's place (from 0) in ``order``, without a single-task sort.
 

@@ -16,7 +16,8 @@ import numpy as np
 
 END_MARK = "\x00"
 
-def _byte_of_character() -> dict[str, int]:
+
+def byte_of_character() -> dict[str, int]:
     """The byte each character of a byte-level vocabulary stands for: printable bytes are themselves."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = [b for b in range(256) if b not in shown]
@@ -35,7 +36,7 @@ class WordEncoder:
             spec = json.load(file)
         suffix = spec["model"]["end_of_word_suffix"]
         special = {t["content"] for t in spec["added_tokens"]}
-        to_byte = _byte_of_character()
+        to_byte = byte_of_character()
         ranks = {}
         for token, rank in spec["model"]["vocab"].items():
             if token not in special:
