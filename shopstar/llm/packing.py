@@ -29,6 +29,8 @@ from .shared import stored
 from .word_bpe import WordEncoder, word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+#: Text that a task encodes at a time.
+SLICE_BYTES = 4 << 20
 
 
 def _encoded(texts: pa.Array, encode: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
@@ -52,12 +54,20 @@ def _encoded(texts: pa.Array, encode: WordEncoder) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(found).astype("<u4"), np.append(0, before)[cuts[1:]]
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``SLICE_BYTES`` of text, which bounds a worker's memory."""
+    before = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+    starts = np.flatnonzero(np.diff(before // SLICE_BYTES, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, stop - start)
+
+
 def _cut(tokenizer_path: str, capacity: int, end_id: int):
     """Documents in, their pieces of at most ``capacity`` ids out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_path)
-        part = TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         seen: Counter[int] = Counter()
         rows: list[tuple] = []
@@ -69,7 +79,7 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int):
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, names)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             ids, ends = _encoded(batch.column("text"), encode)
             start = 0
             for doc_id, stop in zip(batch.column("doc_id").to_pylist(), ends.tolist(), strict=True):
@@ -78,7 +88,7 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int):
                 for piece, at in enumerate(range(0, len(own), 4 * capacity)):
                     cut = own[at : at + 4 * capacity]
                     length = len(cut) // 4
-                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(cut), part, seen[length]))
+                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(cut), task, seen[length]))
                     seen[length] += 1
                 if len(rows) >= 10_000:
                     yield flush()

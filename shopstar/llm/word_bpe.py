@@ -30,7 +30,6 @@ class WordEncoder:
     def __init__(self, path: str):
         import regex
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -47,15 +46,24 @@ class WordEncoder:
         self._other_blanks = regex.compile(r"[^\S\n]+")
         self._line = ranks[b"\n"]
         self._ranked = tiktoken.Encoding(path, pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
-        self._exact = Tokenizer.from_file(path)
-        self._exact.encode_special_tokens = True
+        self._path = path
+        self._exact = None
+
+    def _exactly(self, word: bytes) -> list[int]:
+        """A word's ids by ``tokenizers``, which is loaded only for such words."""
+        if self._exact is None:
+            from tokenizers import Tokenizer
+
+            self._exact = Tokenizer.from_file(self._path)
+            self._exact.encode_special_tokens = True
+        return self._exact.encode(word.decode(), add_special_tokens=False).ids
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words' ids in one array, and where each word's ids end in it."""
         odd = [i for i, w in enumerate(words) if b"\0" in w]
         if odd:
             words = list(words)
-            exact = [self._exact.encode(words[i].decode(), add_special_tokens=False).ids for i in odd]
+            exact = [self._exactly(words[i]) for i in odd]
             for i in odd:
                 words[i] = b""
         if not words:
