@@ -18,6 +18,8 @@ from .shared import numbered, stored
 
 BYTES = 32  # of a SHA-256 digest
 NOTHING = b""
+#: Proofs are stored at every so many levels of a tree.
+STORED_HEIGHTS = 5
 
 
 def leaf_digest(*columns: str | Column) -> Column:
@@ -82,7 +84,7 @@ def _grow(leaves: DataFrame, largest: int, fanout: int) -> tuple[DataFrame, Data
     for level in levels[1:]:
         roots = roots.unionByName(level.where("size = 1").select("tree", "digest"))
     proofs = levels[-1]
-    for level in reversed(levels[:-1]):
+    for height, level in reversed([*enumerate(levels[:-1])]):
         above = proofs.select(
             F.col("tree").alias("_tree"), F.col("at").alias("_at"), F.col("siblings").alias("_siblings"), F.col("sides").alias("_sides")
         )
@@ -92,6 +94,8 @@ def _grow(leaves: DataFrame, largest: int, fanout: int) -> tuple[DataFrame, Data
             F.concat("siblings", F.coalesce("_siblings", F.lit(NOTHING))).alias("siblings"),
             F.concat("sides", F.coalesce("_sides", F.lit(""))).alias("sides"),
         )
+        if height and height % STORED_HEIGHTS == 0:  # short plans, and little to repeat for a lost executor
+            proofs = stored(proofs, "merkle-proofs")
     return proofs, roots
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from .components import connected_components
-from .shared import row_by_row, rows_of, stored, utf8
+from .shared import row_by_row, rows_of, shares_ids, stored, utf8, with_own_numbers
 
 #: Texts on each side of one comparison task; larger candidate groups are cut into slices.
 SLICE = 1024
@@ -122,9 +122,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     documents linked to this one, equal ones included.  ``class_id`` is the
     smallest ``doc_id`` reached over links.  Texts without a word, null ones
     among them, are alone in their class.  Repeated rows count as documents
-    of their own.  Other columns are ignored; an empty table gives an empty
-    result.
+    of their own, also where they share a ``doc_id`` or have none.  Other
+    columns are ignored; an empty table gives an empty result.
     """
+    if shares_ids(docs):
+        rows = with_own_numbers(docs.select("doc_id", "text"))
+        found = stored(_linked(rows, n, threshold, recall), "near-numbered")
+        own = rows.select(F.col("doc_id").alias("_number"), "_own_id")
+        classes = own.select(F.col("_number").alias("_class"), F.col("_own_id").alias("class_id"))
+        named = found.withColumnRenamed("class_id", "_class").join(classes, "_class").join(own, F.col("doc_id") == F.col("_number"))
+        return named.select(F.col("_own_id").alias("doc_id"), "class_id", "n_links")
+    return _linked(docs, n, threshold, recall)
+
+
+def _linked(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
+    """:func:`near_duplicates` of rows with an id each."""
     bands, rows = banding(threshold, recall)
     texts = docs.select("doc_id", utf8().alias("text"))
     signed = stored(texts.mapInArrow(_signatures(n, bands, rows), "doc_id long, grams string, bands array<long>"), "near-signatures")
@@ -171,7 +183,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
 
     def drop(rows: DataFrame) -> DataFrame:
-        dropped = near_duplicates(rows, **options).where("doc_id <> class_id").select("doc_id")
+        dropped = _linked(rows, **options).where("doc_id <> class_id").select("doc_id")
         return rows.join(stored(dropped, "near-dropped"), "doc_id", "left_anti").select(rows.columns)
 
     return row_by_row(docs, drop)

@@ -127,7 +127,7 @@ def _configurations(sizes: np.ndarray, needed: np.ndarray, capacity: int, rounds
     return list(zip(basis.T, np.linalg.solve(basis, needed), strict=True))
 
 
-def pack_lengths(counts: dict[int, int], capacity: int, groups: int = 48, short: int = 8) -> list[tuple[int, ...]]:
+def pack_lengths(counts: dict[int, int], capacity: int, groups: int = 16, short: int = 8) -> list[tuple[int, ...]]:
     """Places for all pieces of a histogram of lengths.
 
     Each segment ``(length, first, last, sequence, each, offset)`` gives the
@@ -226,6 +226,12 @@ def pack_lengths(counts: dict[int, int], capacity: int, groups: int = 48, short:
     return segments
 
 
+def _fewest(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
+    """The better of two groupings: many groups round lengths up less, few lose less when the program's result is rounded."""
+    tried = [pack_lengths(counts, capacity, groups) for groups in (12, 16)]
+    return min(tried, key=lambda segments: max((sequence - (first - last) // each for _, first, last, sequence, each, _ in segments), default=0))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Give every piece of every document its place in a sequence of ``capacity`` ids.
 
@@ -244,7 +250,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
     histogram = {r["length"]: r["n"] for r in starts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     # At most a few segments for each of ``capacity`` lengths.
     segments = docs.sparkSession.createDataFrame(
-        pack_lengths(histogram, capacity), "_length long, first long, last long, sequence long, each long, place long"
+        _fewest(histogram, capacity), "_length long, first long, last long, sequence long, each long, place long"
     )
     numbered = pieces.join(starts.drop("n"), ["length", "part"]).withColumn("_n", F.col("before") + F.col("nth"))
     fits = (F.col("length") == F.col("_length")) & (F.col("_n") >= F.col("first")) & (F.col("_n") < F.col("last"))

@@ -17,18 +17,28 @@ from .shared import BLANKS, WORD
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages written with the letters of Latin-1.
 STOP_WORDS = (
     "the of and to in a is that for it as was with be by on not he this are or his from at which but have an had they"
     " der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch es an er"
     " le la les et des en un une du que est pour qui dans par sur au plus pas"
     " el los de y las con para una su al lo como más pero sus del se no"
+    " o e do da em um uma não os na por mais dos mas foi ao ele das tem seu sua ou ser"
+    " di che il è per non sono ma anche della nel gli ha più questo alla"
+    " het een van dat op te met niet zijn er maar om ook aan voor"
+    " och att det som på av för inte den har jag ett om men ved til og ikke med"
+    " dan yang ini itu dengan untuk tidak dari akan pada ke"
+    " ja on ei että hän oli mutta kuin se joka"
 ).split()
+STOP_WORDS = [*dict.fromkeys(STOP_WORDS)]
+#: Letters beyond Latin-1.  Where they make up ``FOREIGN`` of all characters, the list does not cover the language.
+OTHER_LETTERS = r"[\p{L}\p{M}&&[^\x00-\xFF]]"
+FOREIGN = 0.02
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes when ``least <= measure <= most``."""
+    """A document passes when ``least <= measure <= most``, or when the measure is null: it doesn't apply there."""
 
     measure: str
     least: float
@@ -98,6 +108,7 @@ def measured(docs: DataFrame) -> DataFrame:
             "n_symbols": (F.char_length(solid) - F.char_length(F.translate(solid, SYMBOLS, ""))).cast("long"),
             "_lines": F.transform(lines, lambda line: F.xxhash64(line)),
             "_exclaimed": F.regexp_count(text, F.lit(r"!!")),
+            "_other": F.regexp_count(text, F.lit(OTHER_LETTERS)),
         }
     )
     counted = first.withColumns(
@@ -113,12 +124,12 @@ def measured(docs: DataFrame) -> DataFrame:
     ratios = {
         "mean_word_length": F.col("word_chars") / n,
         "symbols_per_word": F.col("n_symbols") / n,
-        "stop_word_ratio": F.col("_stop") / n,
+        "stop_word_ratio": F.when(F.col("_other") < FOREIGN * F.greatest(F.col("word_chars"), F.lit(1)), F.col("_stop") / n),
         "exclaimed_word_ratio": F.col("_exclaimed") / n,
         "echoed_word_ratio": F.col("_echoed") / n,
         "duplicate_line_ratio": F.col("n_dup_lines") / F.greatest(F.size("_lines"), F.lit(1)),
     }
-    return counted.withColumns(ratios).drop("_words", "_lines", "_stop", "_exclaimed", "_echoed")
+    return counted.withColumns(ratios).drop("_words", "_lines", "_stop", "_exclaimed", "_other", "_echoed")
 
 
 def base_failed() -> Column:
@@ -130,7 +141,7 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     """The rule table as one condition."""
     kept = F.lit(True)
     for rule in rules:
-        kept = kept & F.col(rule.measure).between(rule.least, rule.most)
+        kept = kept & F.coalesce(F.col(rule.measure).between(rule.least, rule.most), F.lit(True))
     return kept
 
 

@@ -56,15 +56,25 @@ def numbered(df: DataFrame, order: list[Column], name: str, purpose: str) -> Dat
     return moved.withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
 
 
+def shares_ids(docs: DataFrame) -> bool:
+    """Whether rows of ``docs`` share a ``doc_id`` or have none."""
+    return not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+
+
+def with_own_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's number, in the order of their ids, as ``doc_id``; the ids move to ``_own_id``."""
+    rows = docs.withColumns({"_own_id": F.col("doc_id"), "_at": F.monotonically_increasing_id()}).drop("doc_id")
+    return numbered(rows, [F.col("_own_id").asc_nulls_last(), F.col("_at")], "doc_id", "numbered-rows").drop("_at")
+
+
 def row_by_row(docs: DataFrame, drop: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``drop(docs)`` for a ``drop`` that tells rows apart by ``doc_id``, also where rows share one or have none.
 
     Only then rows are numbered, in the order of their ids, and judged by number.
     """
-    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+    if not shares_ids(docs):
         return drop(docs)
-    rows = docs.withColumns({"_own_id": F.col("doc_id"), "_at": F.monotonically_increasing_id()}).drop("doc_id")
-    kept = drop(numbered(rows, [F.col("_own_id").asc_nulls_last(), F.col("_at")], "doc_id", "numbered-rows"))
+    kept = drop(with_own_numbers(docs))
     return kept.select(*(F.col("_own_id").alias(c) if c == "doc_id" else c for c in docs.columns))
 
 

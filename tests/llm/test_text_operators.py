@@ -297,3 +297,57 @@ def test_empty_tables_give_empty_results(spark):
         mixing.mix(docs),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+PROSE = {
+    "ru": "Вечером мы долго сидели у окна и смотрели, как по улице медленно едут пустые трамваи, а дождь стучит по крышам старых домов и садов.",
+    "pl": "Wieczorem długo siedzieliśmy przy oknie i patrzyliśmy, jak ulicą powoli jadą puste tramwaje, a deszcz stuka o dachy starych domów i ogrodów.",
+    "pt": "À noite ficamos muito tempo sentados à janela e vimos os bondes vazios que passavam devagar pela rua, e a chuva batia no telhado das casas.",
+    "nl": "In de avond zaten we lang bij het raam en keken naar de lege trams die langzaam door de straat reden, en de regen tikte op het dak van het huis.",
+}
+
+
+def test_ordinary_prose_is_kept_in_languages_of_any_script(spark):
+    junk = " ".join(f"{chr(97 + i % 26)}{i}xq" for i in range(60))
+    docs = spark.createDataFrame([*PROSE.items(), ("symbols", "## ** $$ || " * 20), ("junk", junk)], "doc_id string, text string")
+    assert {r.doc_id for r in quality.judge(docs).collect() if r.kept} == set(PROSE)
+
+
+def test_repeated_rows_are_linked_once_each(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, near = " ".join(words), " ".join([*words, "more"])
+    rows = [(1, first), (1, first), (2, near), (None, "something else entirely, in six words")]
+    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == {(1, 1, 2): 2, (2, 1, 2): 1, (None, None, 0): 1}
+
+
+def test_whole_pipeline_on_small_rows(spark, tmp_path):
+    """Junk and copies go, sources are mixed, and every piece of what is left has one place."""
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    words = ["the", "of", "and", *(f"wo{a}{b}" for a in "rltn" for b in ("d", "se", "ld"))]
+    clean = [" ".join(rng.choices(words, k=rng.randint(40, 90))) for _ in range(40)]
+    texts = [*clean, clean[3], clean[3] + " \n", clean[5] + " end", "## " * 90, None, ""]
+    rows = [(i, t, "en", ["a", "b", None][i % 3], 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = Counter(r.doc_id for r in found)
+    # Of each group of copies one stays: the longest of equal ones, the smallest id of near ones.
+    copies = {3, 40, 41}, {5, 42}
+    assert all(len(group & set(ids)) <= 1 for group in copies)
+    assert set(ids) <= set(range(43)) and max(ids.values()) <= 2
+    size = lambda i: len(texts[i].split())
+    source_sizes, kept_ids = Counter(), [i for i in range(40) if i != 3] + [41]
+    for i in kept_ids:
+        source_sizes[rows[i][3]] += size(i)
+    assert abs(sum(size(i) * n for i, n in ids.items()) / sum(source_sizes.values()) - 1.5) < 0.1
+    places = {}
+    for r in found:
+        places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for own in places.values():
+        at = 0
+        for offset, length in sorted(own):
+            assert offset == at
+            at += length
+        assert at <= 4096
