@@ -28,11 +28,12 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import ts_literal
@@ -79,6 +80,15 @@ def bucket_keys(layer: str, name: str) -> tuple[str, ...] | None:
     return None
 
 
+def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``df`` and, once it has been written, its metrics (by default ``rows``), collected on the way."""
+    watch = Observation()
+    metrics = metrics or {"rows": F.count(F.lit(1))}
+    # Spark leaves metrics out of a plan that it knows to be empty.
+    found = lambda: dict.fromkeys(metrics, 0) | {k: v or 0 for k, v in watch.get.items()}
+    return df.observe(watch, *(value.alias(name) for name, value in metrics.items())), found
+
+
 class Warehouse:
     """Read and write access to one warehouse folder.
 
@@ -129,22 +139,22 @@ class Warehouse:
             )
         return self.spark.table(ident)
 
-    def write(self, layer: str, name: str, df: DataFrame, key_partitioned: bool = False) -> None:
-        """Write a table of this warehouse.
+    def write(self, layer: str, name: str, df: DataFrame, key_partitioned: bool = False) -> int:
+        """Write a table of this warehouse; returns its number of rows.
 
         ``key_partitioned`` says ``df`` already comes partitioned by the
         bucket key into the bucket count (a merge against a stored bucketed
         table), so each task writes one bucket without another shuffle.
         """
         keys = bucket_keys(layer, name) if layer in VERSIONED_LAYERS else None
-        n = self.layout()[1]
-        if not keys or n <= 0:
-            _write(df, self.path(layer, name))
-            return
+        n = self.layout()[1] if keys else 0
+        if n <= 0:
+            return _write(df, self.path(layer, name))
         ident = self._catalog_name(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        out = df if key_partitioned else df.repartition(n, *keys)
+        out, counts = observed(df if key_partitioned else df.repartition(n, *keys))
         out.write.mode("overwrite").bucketBy(n, *keys).option("path", self.path(layer, name)).saveAsTable(ident)
+        return counts()["rows"]
 
     def staging(self, name: str) -> DataFrame:
         return self.table("staging", name)
@@ -216,20 +226,27 @@ def _parallel(fns, workers: int = 9) -> list:
         return [f.result() for f in futures]
 
 
-def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+def write_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
+    """Write independent tables of a layer as concurrent jobs; rows by layer and table."""
+    rows = _parallel([lambda t=t, df=df: wh.write(layer, t, df) for t, df in tables.items()])
+    return {(layer, t): n for t, n in zip(tables, rows, strict=True)}
+
+
+def _write(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path``; returns its number of rows."""
+    df, counts = observed(df)
+    df.write.mode("overwrite").parquet(path)
+    return counts()["rows"]
 
 
-def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Materialise ``df`` partitioned by a status column and read it back.
+def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str, **metrics: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialise ``df`` partitioned by a status column and read it back, with metrics collected on the way.
 
     Reading with the known schema also works when no partition was written.
     """
-    _write(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    df, counts = observed(df, **metrics)
+    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), counts()
 
 
 def _attempt(spark: SparkSession, out, opts: RunOptions) -> Warehouse:
@@ -247,13 +264,13 @@ def land(spark: SparkSession, sources: dict[str, DataFrame], out, mark=None, unt
     wh = out if isinstance(out, Warehouse) else Warehouse(spark, out)
     orders = new_orders(sources["shop_orders"], mark, until)
     first = [(t, sources[t]) for t in MASTER_TABLES] + [("shop_orders", orders)]
-    _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in first])
+    counts = _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in first])
     landed_orders = wh.table("landing", "shop_orders")
     windowed = mark is not None or until is not None
     children = [(t, children_of(sources[t], landed_orders) if windowed else sources[t]) for t in CHILD_TABLES]
-    _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in children])
-    counts = _parallel([lambda t=t: wh.table("landing", t).count() for t in SOURCE_TABLES])
-    return dict(zip(SOURCE_TABLES, counts))
+    counts += _parallel([lambda t=t, df=df: _write(df, wh.path("landing", t)) for t, df in children])
+    landed = dict(zip([t for t, _ in first + children], counts, strict=True))
+    return {t: landed[t] for t in SOURCE_TABLES}
 
 
 def load_staging(
@@ -276,14 +293,13 @@ def load_staging(
         spec = STAGING_SPECS[name]
         batch = wh.table("landing", spec.source)
         work = f"{wh.root}/_work/prepare/{name}"
-        prepared = _write_read(
-            spark, prepare(spec, batch, products if name == "stg_order_items" else None), work, "_status"
+        statuses = {s: F.count_if(F.col("_status") == s) for s in (ACCEPTED, QUARANTINED, DROPPED, CONFLICT)}
+        prepared, by_status = _write_read(
+            spark, prepare(spec, batch, products if name == "stg_order_items" else None), work, "_status", **statuses
         )
-        by_status = {r["_status"]: r["count"] for r in prepared.groupBy("_status").count().collect()}
-        if by_status.get(CONFLICT, 0):
+        if by_status[CONFLICT]:
             raise ValueError(f"{spec.source}: {by_status[CONFLICT]} keys hold different rows")
         accepted = prepared.where(F.col("_status") == ACCEPTED)
-        n_accepted = by_status.get(ACCEPTED, 0)
         stored = prev.staging(name) if prev is not None else None
         staged = merge_staging(spec, accepted, stored, opts.run_ts)
         writes = [
@@ -293,13 +309,10 @@ def load_staging(
         if name == "stg_order_items":
             dropped_rows = prepared.where(F.col("_status") == DROPPED).select(*spec.columns, "_reason")
             writes.append(lambda: _write(dropped_rows, wh.path("dropped", name)))
-        _parallel(writes)
+        staged_rows, *_ = _parallel(writes)
         batch_rows = landed[spec.source] if landed else batch.count()
-        prepared_rows = sum(by_status.values())
-        dropped = batch_rows - prepared_rows + by_status.get(DROPPED, 0)
-        # Without a stored table the staged rows are exactly the accepted ones.
-        staged_rows = n_accepted if stored is None else wh.staging(name).count()
-        return (name, staged_rows, by_status.get(QUARANTINED, 0), dropped)
+        dropped = batch_rows - sum(by_status.values()) + by_status[DROPPED]
+        return (name, staged_rows, by_status[QUARANTINED], dropped)
 
     # Staging tables do not read each other, so all nine build together.
     return _parallel([lambda n=n: build(n) for n in STAGING_ORDER])
@@ -326,8 +339,7 @@ def transform(
         fixed = {"dim_date": S.dim_date(spark, opts.calendar), "dim_order_status": S.dim_order_status(spark, opts.run_ts, opts.statuses)}
 
     def copy_fixed(name: str, df: DataFrame) -> tuple[str, int, int]:
-        wh.write("star", name, df)
-        return (name, wh.star(name).count(), 0)
+        return (name, wh.write("star", name, df), 0)
 
     dim_inputs = {
         "dim_customer": wh.staging("stg_customers"),
@@ -337,8 +349,7 @@ def transform(
     def build_dim(name: str, rows: DataFrame) -> tuple[str, int, int]:
         old = stored(name)
         built = S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode)
-        wh.write("star", name, built, key_partitioned=old is not None)
-        return (name, wh.star(name).count(), 0)
+        return (name, wh.write("star", name, built, key_partitioned=old is not None), 0)
 
     # The calendar, the status list and the three dimensions are independent.
     report += _parallel(
@@ -349,19 +360,17 @@ def transform(
 
     def build_fact(name: str, resolved: DataFrame) -> tuple[str, int, int]:
         work = f"{wh.root}/_work/resolve/{name}"
-        res = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok")
-        by_ok = {r["_ok"]: r["count"] for r in res.groupBy("_ok").count().collect()}
+        res, _ = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok")
         res = res.drop("_ok")
-        n_ok, n_bad = by_ok.get(True, 0), by_ok.get(False, 0)
         old = stored(name)
         merged = S.merge_fact(name, res, old, opts.run_ts)
-        _parallel(
+        n_ok, n_bad = _parallel(
             [
                 lambda: wh.write("star", name, merged, key_partitioned=old is not None),
                 lambda: _write(S.rejected(name, res), wh.path("rejects", name)),
             ]
         )
-        return (name, n_ok, n_bad)  # the fact holds exactly the resolved rows
+        return (name, n_ok, n_bad)
 
     report.append(
         build_fact(
@@ -466,8 +475,8 @@ def purchase_days(shop_orders: DataFrame) -> list[_dt.date]:
     return [r["day"] for r in rows.collect()]
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a warehouse folder this process wrote earlier in the same backfill."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -507,7 +516,7 @@ def backfill_by_day(
         )
         run_elt(spark, sources, out, prev=prev, opts=run_opts, until=until)
         if prev is not None and not keep_intermediate:
-            _remove_own_folder(spark, prev)
+            remove_own_folder(spark, prev)
         prev = out
     if prev is None:
         raise ValueError("no order has a purchase time")

@@ -5,6 +5,7 @@ import pytest
 from shopstar import jobs
 from shopstar.plans import oracle
 from shopstar.streaming import jobs as streams
+from shopstar.streaming.star import star_refresh
 
 from .oracle_compare import duckdb_views, same_rows
 
@@ -73,6 +74,7 @@ QUERIES = {
     "stream_hourly_order_counts": streams.hourly_order_counts,
     "stream_payment_totals": streams.payment_totals,
     "stream_review_dedup": streams.review_dedup,
+    "stream_star_refresh": star_refresh,
     "stream_late_delivery_alerts": streams.late_delivery_alerts,
 }
 
