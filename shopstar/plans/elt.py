@@ -35,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.merge import ts_literal
 from ..tables import CHILD_TABLES, MASTER_TABLES, ORDER_STATUSES, SOURCE_TABLES, STAGING_ORDER, STAGING_SPECS
@@ -321,7 +322,10 @@ def load_staging(
 def transform(
     spark: SparkSession, out, prev: Warehouse | None, opts: RunOptions
 ) -> list[tuple[str, int, int]]:
-    """Build the star from all of staging: dimensions, then orders, then their children.
+    """Build the star from staging: dimensions, then orders, then their children.
+
+    With a stored warehouse only the facts that this run can have changed are
+    resolved again (:func:`_affected`); the others are carried over.
 
     Returns (table_name, rows, unresolved) per star table.  Dimensions are
     committed before any fact, so they can be read even if a fact build fails.
@@ -363,7 +367,7 @@ def transform(
         res, _ = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok")
         res = res.drop("_ok")
         old = stored(name)
-        merged = S.merge_fact(name, res, old, opts.run_ts)
+        merged = S.merge_fact(name, res, old, opts.run_ts, complete=old is None)
         n_ok, n_bad = _parallel(
             [
                 lambda: wh.write("star", name, merged, key_partitioned=old is not None),
@@ -372,24 +376,53 @@ def transform(
         )
         return (name, n_ok, n_bad)
 
-    report.append(
-        build_fact(
-            "fct_order",
-            S.resolve_orders(wh.staging("stg_orders"), wh.star("dim_customer"), wh.star("dim_order_status"), opts.calendar),
-        )
-    )
-    fct_order = wh.star("fct_order")
-    children = {
-        "fct_order_items": S.resolve_items(
-            wh.staging("stg_order_items"), fct_order, wh.star("dim_product"), wh.star("dim_seller"), opts.calendar
-        ),
-        "fct_order_payments": S.resolve_payments(wh.staging("stg_order_payments"), fct_order),
-        "fct_order_reviews": S.resolve_reviews(wh.staging("stg_order_reviews"), fct_order, opts.calendar),
-    }
-    report += _parallel([lambda n=n, r=r: build_fact(n, r) for n, r in children.items()])
+    def parent(name: str, key: str, rows: DataFrame, reference: str) -> DataFrame:
+        """A referenced table; for a few changed rows only the part they refer to, so that a join shuffles no more."""
+        table = wh.star(name)
+        return table if prev is None else table.join(rows.select(F.col(reference).alias(key)), key, "left_semi")
+
+    orders = _affected(wh, prev, "stg_orders", "fct_order")
+    customers = parent("dim_customer", "customer_nk", orders, "customer_id")
+    report.append(build_fact("fct_order", S.resolve_orders(orders, customers, wh.star("dim_order_status"), opts.calendar)))
+
+    def children(name: str) -> tuple[str, int, int]:
+        rows = _affected(wh, prev, name.replace("fct", "stg"), name)
+        fct_order = parent("fct_order", "order_nk", rows, "order_id")
+        if name == "fct_order_items":
+            products, sellers = parent("dim_product", "product_nk", rows, "product_id"), parent("dim_seller", "seller_nk", rows, "seller_id")
+            return build_fact(name, S.resolve_items(rows, fct_order, products, sellers, opts.calendar))
+        if name == "fct_order_payments":
+            return build_fact(name, S.resolve_payments(rows, fct_order))
+        return build_fact(name, S.resolve_reviews(rows, fct_order, opts.calendar))
+
+    report += _parallel([lambda n=n: children(n) for n in ("fct_order_items", "fct_order_payments", "fct_order_reviews")])
     return report
 
 
+def _affected(wh: Warehouse, prev: Warehouse | None, staged: str, fact: str) -> DataFrame:
+    """Staged rows whose fact row can differ from the stored one; all of them in a first load.
+
+    These are the rows of this batch, the rows the last run left out, which
+    may have found their customer, order, product or seller by now, and what
+    belongs to orders that are not in the star (any more).  Surrogates never
+    change, so nothing else does.
+    """
+    rows = wh.staging(staged)
+    if prev is None:
+        return rows
+    keys = list(STAGING_SPECS[staged].key)
+    schema = T.StructType([*(rows.schema[k] for k in keys), T.StructField("_status", T.StringType())])
+    batch = wh.spark.read.schema(schema).parquet(f"{wh.root}/_work/prepare/{staged}")
+    changed = batch.where(F.col("_status") == ACCEPTED).select(keys)
+    changed = changed.unionByName(S.rejected_keys(prev.table("rejects", fact), rows.select(keys).schema))
+    if fact != "fct_order":
+        orphaned = wh.table("rejects", "fct_order").select(F.col("key_value").alias("order_id"))
+        changed = changed.unionByName(rows.join(orphaned, "order_id", "left_semi").select(keys))
+    path = f"{wh.root}/_work/affected/{fact}"
+    _write(rows.join(changed, keys, "left_semi"), path)
+    return wh.spark.read.schema(rows.schema).parquet(path)
+
+
 def commit_dimensions(spark: SparkSession, wh: Warehouse, opts: RunOptions) -> None:
     """Record that this attempt's dimensions are complete."""
     attempt, buckets = wh.layout()

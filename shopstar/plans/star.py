@@ -279,17 +279,20 @@ FACTS: dict[str, tuple[str, bool]] = {
 }
 
 
-def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts) -> DataFrame:
+def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts, complete: bool = True) -> DataFrame:
     """Merge resolved fact rows (``_reason`` null) into the stored fact.
 
     The order fact overwrites and always moves ``updated_at``; the other facts
     overwrite and move it only when an attribute changed, so replaying a batch
-    adds no rows and touches nothing.  Every run resolves all of staging, so a
-    stored row that no staged row resolves to any more is left out.
+    adds no rows and touches nothing.  A stored row that no longer resolves is
+    left out.  ``complete`` says that ``resolved`` covers the whole fact;
+    otherwise stored rows that it does not mention stay.
     """
     sk, always = FACTS[name]
     rows = resolved.where(F.col("_reason").isNull()).drop("_reason", "_key")
     columns = rows.columns
+    if stored is not None and not complete:
+        stored = stored.join(resolved.where(F.col("_reason").isNotNull()).select(sk), sk, "left_anti")
     return merge(
         stored,
         rows,
@@ -300,7 +303,7 @@ def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts)
         tracked=[c for c in columns if c != sk],
         null_safe=True,
         id_col=None,
-        keep_missing=False,
+        keep_missing=not complete,
     )
 
 
@@ -309,3 +312,11 @@ def rejected(name: str, resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("_reason").isNotNull()).select(
         F.lit(name).alias("table_name"), F.col("_key").alias("key_value"), F.col("_reason").alias("reason")
     )
+
+
+def rejected_keys(rejects: DataFrame, keys: T.StructType) -> DataFrame:
+    """The staging keys (one column, or an order id and a number) of rejected rows."""
+    if len(keys) == 1:
+        return rejects.select(F.col("key_value").alias(keys[0].name))
+    parts = [F.regexp_extract("key_value", r"^(.*)\|(\d+)$", at) for at in (1, 2)]
+    return rejects.select(*(part.cast(k.dataType).alias(k.name) for part, k in zip(parts, keys, strict=True)))

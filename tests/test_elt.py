@@ -11,6 +11,8 @@ from shopstar.session import new_scratch_dir
 from shopstar.sources.parquet import read_sources
 from shopstar.tables import CHILD_TABLES, SOURCE_TABLES, STAGING_ORDER
 
+from .helpers import source_df
+
 T1, T2 = "2024-01-01 00:00:00", "2024-01-02 00:00:00"
 
 
@@ -230,3 +232,30 @@ def test_changed_sources_give_a_new_warehouse(spark, odd_sources):
     assert jobs.full_load(spark, folder).root == first.root
     odd_sources["sellers"].limit(1).write.mode("append").parquet(f"{folder}/sellers.parquet")
     assert jobs.full_load(spark, folder).root != first.root
+
+
+def test_an_increment_takes_back_and_restores_what_depends_on_an_order(spark):
+    """An order whose status becomes unknown leaves the star with its line; both return with the next change."""
+
+    def batch(status):
+        src = {t: source_df(spark, t, []) for t in SOURCE_TABLES}
+        src["customers"] = source_df(
+            spark, "customers", [dict(customer_id="c", customer_unique_id="u", customer_zip_code_prefix=1, customer_city="x", customer_state="y")]
+        )
+        src["products"] = source_df(spark, "products", [dict(product_id="p")])
+        src["sellers"] = source_df(spark, "sellers", [dict(seller_id="s", seller_zip_code_prefix=1, seller_city="x", seller_state="y")])
+        bought = dt.datetime(2023, 5, 1)
+        rows = [dict(order_id=o, customer_id="c", order_status=s, order_purchase_timestamp=bought) for o, s in (("a", "delivered"), ("b", status)) if s]
+        return src | {"shop_orders": source_df(spark, "shop_orders", rows)}
+
+    first = batch("shipped")
+    lines = [dict(order_id=o, order_item_id=1, product_id="p", seller_id="s", price=5.0, freight_value=1.0) for o in "ab"]
+    first["order_items"] = source_df(spark, "order_items", lines)
+    prev, seen = None, []
+    for day, src in enumerate((first, batch("lost"), batch(None), batch("delivered"))):
+        out = new_scratch_dir(spark, "test-wh")
+        run_elt(spark, src, out, prev=prev, opts=RunOptions(run_ts=f"2024-01-0{day + 1} 00:00:00"), full=True)
+        wh, prev = Warehouse(spark, out), out
+        found = wh.star("fct_order").join(wh.star("fct_order_items"), "order_id").select("order_nk").collect()
+        seen.append((sorted(r.order_nk for r in found), wh.table("rejects", "fct_order_items").count()))
+    assert seen == [(["a", "b"], 0), (["a"], 1), (["a"], 1), (["a", "b"], 0)]
