@@ -47,7 +47,7 @@ class Calendar:
 def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """The 25-column date dimension, one row per day, ordered by ``date_id``."""
     day = F.date_add(F.lit(calendar.start).cast("date"), F.col("id").cast("int"))
-    return spark.range(calendar.days).select(*calendar_columns(day))
+    return spark.range(calendar.days).select(*calendar_columns(day)).orderBy("date_id")
 
 
 def dim_order_status(spark: SparkSession, run_ts, statuses=ORDER_STATUSES) -> DataFrame:

@@ -199,15 +199,18 @@ def hourly_order_counts(spark: SparkSession, folder: str, lateness: str = "30 da
     state until the watermark passes them, and each micro-batch emits the
     windows it changed.  Orders dated over a day after the current time come
     from wrong clocks, and one of them would move the watermark past all
-    later orders.  These few are counted by a query without a watermark.
+    later orders.  These few are counted by a query without a watermark.  The
+    current time is the one at which the file was written, so that both
+    queries, and a later restart, sort an order alike.
     """
     root = root or new_scratch_dir(spark, "stream-hourly-orders")
     orders = (
         read_table_stream(spark, folder, "shop_orders")
+        .select("*", F.col("_metadata.file_modification_time").alias("arrived"))
         .where(F.col("order_purchase_timestamp").isNotNull())
         .withColumn("event_time", utc_instant("order_purchase_timestamp"))
     )
-    ahead = F.col("event_time") > F.current_timestamp() + F.expr("INTERVAL 1 DAY")
+    ahead = F.col("event_time") > F.col("arrived") + F.expr("INTERVAL 1 DAY")
     timely = orders.where(~ahead).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id"])
     counts = _aggregate_stream(spark, _per_hour(timely), ["window_start"], root)
     wrong = _per_hour(orders.where(ahead).dropDuplicates(["order_id"]))
