@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
-from .shared import stored
+from .shared import qualified, stored
 
 RECORD_END = "\r\n\r\n"
 #: Columns that come from a record's header, with the header they hold.
@@ -104,7 +104,7 @@ class ArchiveFiles(InputPartition):
 
 
 def _files(path: str) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
-    system, root = (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
+    system, root = fs.FileSystem.from_uri(path)
     found = system.get_file_info(fs.FileSelector(root, recursive=True))
     return system, sorted((f for f in found if f.is_file and not f.base_name.startswith(("_", "."))), key=lambda f: f.path)
 
@@ -169,7 +169,7 @@ class WarcReader(DataSourceReader):
         return [ArchiveFiles(tuple(p)) for p in parts] or [ArchiveFiles(())]
 
     def read(self, partition: ArchiveFiles) -> Iterator[tuple]:
-        system = fs.LocalFileSystem() if self._path.startswith("/") else fs.FileSystem.from_uri(self._path)[0]
+        system, _ = fs.FileSystem.from_uri(self._path)
         for path in partition.paths:
             with system.open_input_stream(path, compression=None) as stream:
                 archive = Archive(stream, path.endswith(".gz"))
@@ -212,7 +212,7 @@ def read_warc(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Records of all archives in a folder.  Turns on filter pushdown for Python sources in the session."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").options(**options).load(path)
+    return spark.read.format("warc").options(**options).load(qualified(spark, path))
 
 
 def page_records(records: DataFrame) -> DataFrame:

@@ -260,6 +260,18 @@ def test_archives_round_trip(spark):
     assert texts == {f"urn:page:{p}": h or "" for p, _, h in pages if p not in (3, 4)}
 
 
+def test_archive_filters_reach_the_reader(spark, capfd):
+    pages = spark.createDataFrame([(1, "http://a", "one"), (2, "http://b", "one"), (3, "http://c", "two")], "page_id long, url string, html string")
+    path = new_scratch_dir(spark, "warc-filters")
+    warc.write_warc(pages, path)
+    found = warc.read_warc(spark, path).where("record_type = 'revisit' AND payload_bytes >= 0")
+    found.explain("formatted")
+    plan = capfd.readouterr().out
+    assert "EqualTo(record_type,revisit)" in plan
+    assert [r.target_uri for r in found.collect()] == ["http://b"]
+    assert warc.read_warc(spark, path).where("record_type = 'revisit' AND target_uri = 'http://c'").count() == 0
+
+
 def test_archives_keep_every_payload_of_pages_that_share_an_id_or_have_none(spark):
     pages = [(1, "u", "first"), (2, "u", "first"), (2, "u", "second"), (None, "u", "third"), (None, "u", "third")]
     path = new_scratch_dir(spark, "test-warc")
