@@ -37,10 +37,12 @@ START, END = (np.uint64(xxh3_64_intdigest(b)) for b in (b"\t", b"\n"))
 CHUNK, RANGE = 1 << 21, 1 << 21
 #: Tokens of one word, and of one pair of words, that a range takes; what has more is spread over several.
 WORD_LOT, PAIR_LOT = RANGE >> 6, RANGE >> 4
+#: Texts sent together: their numbers and whether the model learns from them fit 16 bits.
+TEXTS = 1 << 15
 #: Six of the eight bytes of a context's hash are enough to tell contexts apart.
 CONTEXT = np.uint64((1 << 48) - 1)
 PACKED = "words binary, counts binary, repeats binary, contexts binary, texts binary"
-PACKED += ", part long, chunk long, train binary, ids array<long>, lengths array<long>"
+PACKED += ", part long, chunk long, ids array<long>, lengths array<long>"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,8 +165,6 @@ class Unigrams:
     parts: int
     words: Frequent
     pairs: Frequent
-    #: Word, context and training count of each frequent pair.
-    pair_rows: np.ndarray
 
     def probability(self, count: np.ndarray) -> np.ndarray:
         """Discounted probability of words with these counts; unseen words share what the others lost."""
@@ -172,8 +172,11 @@ class Unigrams:
         return np.where(count > 0, known, self.unseen)
 
 
-def unigrams(texts: DataFrame) -> Unigrams:
-    """Totals, discounts and what is very frequent in a table ``text, train``."""
+def unigrams(texts: DataFrame) -> tuple[Unigrams, np.ndarray]:
+    """Totals, discounts and what is very frequent in a table ``text, train``.
+
+    Also returns the word, context and training count of each frequent pair.
+    """
     counts = [F.sum(c).alias(c) for c in ("n", "size")]
     words = texts.select("text", "train").mapInArrow(_count_words, "word long, n long, size long")
     words = stored(words.groupBy("word").agg(*counts), "katz-words")
@@ -194,12 +197,12 @@ def unigrams(texts: DataFrame) -> Unigrams:
         pairs = found.groupBy("word", "before").agg(*counts).where(F.col("size") > PAIR_LOT).collect()
     word, before = hashes(pairs, "word"), hashes(pairs, "before") & CONTEXT
     # One token more than was counted keeps something for unseen words in any corpus.
-    return Unigrams(
+    known = Unigrams(
         *(total, row.distinct, factors, (lost + 1) / (total + 1), parts),
         Frequent(hashes(hot, "word"), [r["n"] for r in hot], [r["size"] for r in hot], WORD_LOT, parts),
         Frequent(_pair_keys(word, before), [r["n"] for r in pairs], [r["size"] for r in pairs], PAIR_LOT, parts),
-        np.array([word, before, hashes(pairs, "n")]),
     )
+    return known, np.array([word, before, hashes(pairs, "n")])
 
 
 def _ranges(known: Unigrams, word: np.ndarray, before: np.ndarray, turn: int) -> np.ndarray:
@@ -216,7 +219,7 @@ def _ranges(known: Unigrams, word: np.ndarray, before: np.ndarray, turn: int) ->
 
 
 def _send(known: Unigrams):
-    """Texts in; for every range of words one packed row with its tokens, their predecessors and texts out."""
+    """Texts in; for every range that has words of them one packed row with its tokens, their predecessors and texts out."""
     parts = known.parts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,11 +230,13 @@ def _send(known: Unigrams):
             sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
             while at < batch.num_rows:
                 # About CHUNK tokens of six bytes; a longer text goes alone.
-                stop = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + 6 * CHUNK)))
+                stop = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + 6 * CHUNK))
+                stop = max(at + 1, min(stop, at + TEXTS))
                 some = batch.slice(at, stop - at)
                 at, chunk = stop, chunk + 1
                 word, n = tokens(some.column("text"))
-                text = np.repeat(np.arange(len(n), dtype=np.uint16), n)
+                train = some.column("train").to_numpy(zero_copy_only=False)
+                text = np.repeat((2 * np.arange(len(n)) + train).astype(np.uint16), n)
                 before = _shifted(word, n, START) & CONTEXT
                 part = _ranges(known, word, before, turn)
                 turn += 1 + len(word) // (CHUNK // 4)
@@ -239,13 +244,12 @@ def _send(known: Unigrams):
                 word, part = word[order], part[order]
                 before, text = before[order], text[order]
                 cuts = np.searchsorted(part, np.arange(parts + 1))
-                ids, train = some.column("doc_id").to_pylist(), some.column("train").to_numpy(zero_copy_only=False)
-                flags = np.packbits(train).tobytes()
-                packed = [_pack(word[a:b], before[a:b], text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+                filled = np.flatnonzero(np.diff(cuts))
+                packed = [_pack(word[a:b], before[a:b], text[a:b]) for a, b in zip(cuts[filled], cuts[filled + 1], strict=True)]
                 columns = [pa.array(c) for c in zip(*packed, strict=True)]
-                columns += [pa.array(np.arange(parts)), pa.array(np.full(parts, chunk)), pa.array([flags] * parts)]
+                columns += [pa.array(filled), pa.array(np.full(len(filled), chunk))]
                 # One range also carries the texts' ids and lengths.
-                lists = [[v, *[None] * (parts - 1)] for v in (ids, n)]
+                lists = [[v, *[None] * (len(filled) - 1)] for v in (some.column("doc_id").to_pylist(), n)]
                 columns += [pa.array(v, pa.list_(pa.int64())) for v in lists]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in PACKED.split(", ")])
 
@@ -274,16 +278,16 @@ def _unpack(words: bytes, counts: bytes, repeats: bytes, contexts: bytes, texts:
     before = np.zeros((len(contexts) // 6, 8), np.uint8)
     before[:, :6] = np.frombuffer(contexts, np.uint8).reshape(-1, 6)
     before = np.repeat(before.view(np.uint64).ravel(), np.frombuffer(repeats, np.uint32))
-    return word, before, np.frombuffer(texts, np.uint16).astype(np.int32)
+    return word, before, np.frombuffer(texts, np.uint16)
 
 
 SUMS = ["n_known", "base", "fixed", *(f"seen{r}" for r in range(1, K + 1))]
 COUNTED = "kind string, key long, text int, n long, " + ", ".join(f"n{r} long" for r in range(1, K + 2))
-COUNTED += ", mass double, ids array<long>, lengths array<long>, sums array<float>"
+COUNTED += ", mass double, ids array<long>, lengths array<long>, texts array<short>, sums array<float>"
 
 
 _TYPES = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
-_TYPES |= {"array<long>": pa.list_(pa.int64()), "array<float>": pa.list_(pa.float32())}
+_TYPES |= {"array<long>": pa.list_(pa.int64()), "array<short>": pa.list_(pa.int16()), "array<float>": pa.list_(pa.float32())}
 
 
 def _rows(kind: str, **given) -> pa.Table:
@@ -296,6 +300,15 @@ def _rows(kind: str, **given) -> pa.Table:
     return pa.table(columns)
 
 
+def _context_rows(context: np.ndarray, pairs: np.ndarray, single: np.ndarray) -> pa.Table:
+    """Per context: its pairs' counts, and the probability their words have on their own."""
+    order = np.argsort(context, kind="stable")
+    context, pairs, single = context[order], pairs[order], single[order]
+    at = _starts(context)
+    small = {f"n{r}": np.add.reduceat((pairs == r).astype(np.int64), at) for r in range(1, K + 2)}
+    return _rows("context", key=context[at].view(np.int64), n=np.add.reduceat(pairs, at), mass=np.add.reduceat(single, at), **small)
+
+
 def _score(known: Unigrams):
     """All tokens of one range of words in.  Out come texts' sums, contexts' counts and what texts need of contexts."""
     floor = np.log10(known.total + 0.1 * (known.distinct + 1))
@@ -303,12 +316,14 @@ def _score(known: Unigrams):
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         parts = [_unpack(*(r.pop(c) for c in ("words", "counts", "repeats", "contexts", "texts"))) for r in rows]
-        lengths = [int(text.max(initial=-1)) + 1 for _, _, text in parts]
-        # Texts of all chunks in a row, and whether the model learns from them.
-        first = np.cumsum([0, *lengths])
-        learned = np.concatenate([np.unpackbits(np.frombuffer(r["train"], np.uint8), count=n) for r, n in zip(rows, lengths, strict=True)])
+        # Only texts with words in this range take part: their numbers in their chunks, and their tokens' places among them.
+        found = [np.unique(text, return_inverse=True) for _, _, text in parts]
+        first = np.cumsum([0, *(len(own) for own, _ in found)])
+        numbers = np.concatenate([own for own, _ in found])
+        learned, numbers = (numbers & 1).astype(np.int8), (numbers >> 1).astype(np.int16)
         word, before = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-        text = np.concatenate([t + np.int32(at) for at, (_, _, t) in zip(first, parts, strict=False)])
+        text = np.concatenate([(place + at).astype(np.int32) for at, (_, place) in zip(first, found, strict=False)])
+        found.clear()
         parts.clear()
         order = np.lexsort((before, word))
         word = word[order]
@@ -317,7 +332,7 @@ def _score(known: Unigrams):
         del order
 
         # Counts of words and of bigrams; each bigram's share of its tokens' sums.
-        train = learned[text].view(np.int8)
+        train = learned[text]
         at, grams = _starts(word), _starts(word, before)
         ones = known.words.counted(word[at], np.add.reduceat(train, at, dtype=np.int64))
         ones = np.repeat(ones, np.diff(np.append(np.searchsorted(grams, at), len(grams))))
@@ -335,30 +350,22 @@ def _score(known: Unigrams):
         weights = [ones > 0, np.log10(ones + 0.1) - floor, fixed, *(twos == r for r in range(1, K + 1))]
         sums = np.array([np.bincount(text, np.repeat(w.astype(np.float32), size), first[-1]) for w in weights], np.float32)
 
-        own = [sums[:, a:b].ravel() for a, b in zip(first, first[1:], strict=False)]
+        own = {"texts": [numbers[a:b] for a, b in zip(first, first[1:], strict=False)]}
+        own["sums"] = [sums[:, a:b].ravel() for a, b in zip(first, first[1:], strict=False)]
         chunks = np.array([r["chunk"] for r in rows])
-        out = [_rows("text", key=chunks, ids=[r["ids"] for r in rows], lengths=[r["lengths"] for r in rows], sums=own)]
+        out = [_rows("text", key=chunks, ids=[r["ids"] for r in rows], lengths=[r["lengths"] for r in rows], **own)]
 
-        # Of a frequent pair's ranges none has all its tokens: each pair is counted for its context in one range.
+        # Of a frequent pair's ranges none has all its tokens: such pairs are added to their contexts later.
         seen = twos > 0
         seen[spread] = False
-        words, contexts, n = known.pair_rows[:, rows[0]["part"] :: known.parts]
-        words, contexts, n = words[n > 0], contexts[n > 0], n[n > 0].astype(np.int64)
-        context, pairs = np.append(before[seen], contexts), np.append(twos[seen], n)
-        single = np.append(single[seen], known.probability(known.words.counted(words, n)))
-        order = np.argsort(context, kind="stable")
-        context, pairs, single = context[order], pairs[order], single[order]
-        if len(context):
-            at = _starts(context)
-            small = {f"n{r}": np.add.reduceat((pairs == r).astype(np.int64), at) for r in range(1, K + 2)}
-            n, mass = np.add.reduceat(pairs, at), np.add.reduceat(single, at)
-            out.append(_rows("context", key=context[at].view(np.int64), n=n, mass=mass, **small))
+        if seen.any():
+            out.append(_context_rows(before[seen], twos[seen], single[seen]))
         new = np.repeat(twos == 0, size)
         if new.any():
             where = text[new]
             chunk = np.searchsorted(first, where, side="right") - 1
             key = np.repeat(before, size)[new].view(np.int64)
-            out.append(_rows("unseen", key=key, text=where - first[chunk], n=chunks[chunk]))
+            out.append(_rows("unseen", key=key, text=numbers[where], n=chunks[chunk]))
         return pa.concat_tables(out)
 
     return run
@@ -368,9 +375,8 @@ def _texts(table: pa.Table) -> pa.Table:
     """All ranges' sums of one chunk in, a row per text out."""
     ids, lengths = (next(v for v in table[c].to_pylist() if v is not None) for c in ("ids", "lengths"))
     sums = np.zeros((len(SUMS), len(ids)))
-    for own in table["sums"]:
-        part = own.values.to_numpy().reshape(len(SUMS), -1)
-        sums[:, : part.shape[1]] += part
+    for texts, own in zip(table["texts"], table["sums"], strict=True):
+        sums[:, texts.values.to_numpy()] += own.values.to_numpy().reshape(len(SUMS), -1)
     columns = {"chunk": np.full(len(ids), table["key"][0].as_py()), "text": np.arange(len(ids)), "doc_id": pa.array(ids, pa.int64())}
     return pa.table(columns | {"n_tokens": np.array(lengths)} | dict(zip(SUMS, sums, strict=True)))
 
@@ -386,9 +392,15 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     train = F.coalesce(train, F.lit(False))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), train.alias("train"))
-    known = unigrams(texts)
+    known, pairs = unigrams(texts)
     sent = texts.mapInArrow(_send(known), PACKED)
-    counted = stored(sent.groupBy("part").applyInArrow(_score(known), COUNTED), "katz-counted")
+    counted = sent.groupBy("part").applyInArrow(_score(known), COUNTED)
+    word, context, n = pairs[:, pairs[2] > 0]
+    if len(word):
+        n = n.astype(np.int64)
+        single = known.probability(known.words.counted(word, n))
+        counted = counted.union(docs.sparkSession.createDataFrame(_context_rows(context, n, single), counted.schema))
+    counted = stored(counted, "katz-counted")
     row = counted.agg(*(F.sum(f"n{r}").alias(f"n{r}") for r in range(1, K + 2))).first()
     factors = good_turing({r: row[f"n{r}"] or 0 for r in range(1, K + 2)}).tolist()
 
@@ -402,7 +414,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     unseen = counted.where("kind = 'unseen'").select("key", F.col("n").alias("chunk"), "text").join(contexts, "key")
     unseen = unseen.groupBy("chunk", "text").agg(F.sum(F.log10("scaled")).alias("unseen"))
     schema = "chunk long, text long, doc_id long, n_tokens long, " + ", ".join(f"{c} double" for c in SUMS)
-    scored = counted.where("kind = 'text'").select("key", "ids", "lengths", "sums").groupBy("key").applyInArrow(_texts, schema)
+    scored = counted.where("kind = 'text'").select("key", "ids", "lengths", "texts", "sums").groupBy("key").applyInArrow(_texts, schema)
     seen = sum((F.col(f"seen{r}") * float(np.log10(factors[r] * r)) for r in range(1, K + 1)), F.col("fixed"))
     return scored.join(unseen, ["chunk", "text"], "left").select(
         "doc_id",

@@ -217,13 +217,39 @@ def test_a_pair_that_fills_a_third_of_the_corpus_is_spread_over_ranges(spark, mo
         monkeypatch.setattr(katz, name, value)
     texts = [("same " * 100 + " ".join(f"w{i}x{k}" for k in range(200)), learned) for i in range(200)]
     texts = spark.createDataFrame(texts, "text string, train boolean").withColumn("doc_id", F.monotonically_increasing_id())
-    known = katz.unigrams(texts)
+    known, _ = katz.unigrams(texts)
     sent = texts.mapInArrow(katz._send(known), katz.PACKED).groupBy("part").agg((F.sum(F.length("texts")) / 2).alias("n"))
     sizes = [r.n for r in sent.collect()]
     assert len(sizes) == known.parts == 15 and sum(sizes) == 200 * 301
     assert max(sizes) < 1.5 * katz.RANGE
 
 
+def test_texts_travel_only_to_ranges_that_have_words_of_them(spark, monkeypatch):
+    for name, value in {"RANGE": 64, "CHUNK": 32}.items():
+        monkeypatch.setattr(katz, name, value)
+    texts = spark.createDataFrame([(i, f"w{i} w{i + 1}", True) for i in range(500)], "doc_id long, text string, train boolean")
+    known, _ = katz.unigrams(texts)
+    sent = texts.mapInArrow(katz._send(known), katz.PACKED).collect()
+    assert known.parts > 20 and all(r.texts for r in sent)
+    assert len(sent) <= sum(len(r.texts) // 2 for r in sent) == 1500
+
+
+def test_short_texts_in_a_large_batch_keep_their_own_scores(spark):
+    kinds = ["", "a", "a b", "b b c"]
+    rows = spark.range(0, 140_000, 1, 1).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, kinds)), (F.col("id") % 4 + 1).cast("int")).alias("text"))
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200000")
+    try:
+        found = katz.score_texts(rows, F.col("doc_id") >= 0).groupBy((F.col("doc_id") % 4).alias("kind"))
+        found = found.agg(F.count("*").alias("n"), F.min("score").alias("low"), F.max("score").alias("high"), F.max("n_tokens").alias("tokens")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert {(r.kind, r.n, r.tokens) for r in found} == {(k, 35_000, len(t.split()) + 1) for k, t in enumerate(kinds)}
+    chances = [1 / 4, 1 / 4, 1 / 12, 1 / 36]  # how often each word follows the one before
+    for r in found:
+        assert (r.low, r.high) == pytest.approx([math.log10(chances[r.kind])] * 2, abs=1e-3)
+
+
 def test_languages_are_learned_and_held_out(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     found = language.identify(docs, F.col("doc_id") % 4 != 2).join(docs.select("doc_id", "lang", "text"), "doc_id")
