@@ -10,13 +10,14 @@ and every report reads it, as analysts read a stored warehouse.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import approx, learn, marts, reports, validation
-from .plans.elt import STAR_TABLES, RunOptions, Warehouse, land, load_staging, run_elt, table_counts
+from .plans import allocation, approx, features, learn, marts, reports, validation
+from .plans.elt import STAR_TABLES, RunOptions, Warehouse, land, load_staging, observed, run_elt, table_counts
 from .plans.extract import extract, extract_to_csv, extracted_rows_per_order, high_water_mark
 from .plans.staging import ACCEPTED, prepare
 from .session import new_scratch_dir
@@ -275,6 +276,23 @@ def sales_cube(spark, source_dir):
 # ---- reports over staging -------------------------------------------------
 
 
+def order_features_at_purchase(spark, source_dir):
+    """What was known of buyer and seller when each order was placed."""
+    staging = full_load(spark, source_dir).staging
+    return features.order_features(*map(staging, ("stg_orders", "stg_order_items", "stg_customers", "stg_order_reviews")))
+
+
+def payment_allocation(spark, source_dir):
+    """Payments split over order lines; payments without any line are written aside and reported in the log."""
+    staging = full_load(spark, source_dir).staging
+    tables = staging("stg_order_payments"), staging("stg_order_items")
+    folder = new_scratch_dir(spark, "unallocated-payments")
+    left, seen = observed(allocation.unallocated_payments(*tables))
+    left.write.parquet(folder)
+    logging.getLogger(__name__).warning("%s payments of orders without lines are in %s", seen()["rows"], folder)
+    return allocation.allocate_payments(*tables)
+
+
 def review_word_counts(spark, source_dir):
     """Word frequencies in staged review messages."""
     return reports.review_word_counts(full_load(spark, source_dir).staging("stg_order_reviews"))

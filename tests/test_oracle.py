@@ -30,6 +30,7 @@ QUERIES = {
     "daily_order_backlog": jobs.daily_order_backlog,
     "order_line_mart": jobs.order_line_mart,
     "sales_cube": jobs.sales_cube,
+    "order_features_at_purchase": jobs.order_features_at_purchase,
     "status_funnel_monthly": jobs.status_funnel_monthly,
     "fulfillment_time_stats": jobs.fulfillment_time_stats,
     "review_word_counts": jobs.review_word_counts,
