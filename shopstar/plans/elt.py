@@ -41,7 +41,7 @@ from ..operators.merge import ts_literal
 from ..tables import CHILD_TABLES, MASTER_TABLES, ORDER_STATUSES, SOURCE_TABLES, STAGING_ORDER, STAGING_SPECS
 from . import star as S
 from .extract import children_of, high_water_mark, mark_text, new_orders
-from .staging import ACCEPTED, CONFLICT, DROPPED, QUARANTINED, merge_staging, prepare, quarantine_rows
+from .staging import ACCEPTED, CONFLICT, DROPPED, QUARANTINED, dropped_rows, merge_staging, prepare, quarantine_rows
 from .validation import validation_summary
 
 STAR_TABLES = (
@@ -213,6 +213,9 @@ class RunOptions:
     # Stop before anything is written if the sources violate a key, a
     # reference, a required value or a bound.
     strict: bool = False
+    # The batch is the whole source: the warehouse follows it in every value
+    # and loses the rows that it lacks.
+    complete: bool = False
 
 
 def _parallel(fns, workers: int = 9) -> list:
@@ -274,6 +277,15 @@ def land(spark: SparkSession, sources: dict[str, DataFrame], out, mark=None, unt
     return {t: landed[t] for t in SOURCE_TABLES}
 
 
+def _merges_in_place(prev: Warehouse | None, opts: RunOptions) -> bool:
+    """Whether merged tables keep the partitions of the stored ones.
+
+    A merge with a complete batch may broadcast its stored side, and then
+    does not.
+    """
+    return prev is not None and not opts.complete
+
+
 def load_staging(
     spark: SparkSession,
     out,
@@ -289,6 +301,7 @@ def load_staging(
     """
     wh = _attempt(spark, out, opts)
     products = wh.table("landing", "products")
+    in_place = _merges_in_place(prev, opts)
 
     def build(name: str) -> tuple[str, int, int, int]:
         spec = STAGING_SPECS[name]
@@ -302,14 +315,13 @@ def load_staging(
             raise ValueError(f"{spec.source}: {by_status[CONFLICT]} keys hold different rows")
         accepted = prepared.where(F.col("_status") == ACCEPTED)
         stored = prev.staging(name) if prev is not None else None
-        staged = merge_staging(spec, accepted, stored, opts.run_ts)
+        staged = merge_staging(spec, accepted, stored, opts.run_ts, opts.complete)
         writes = [
-            lambda: wh.write("staging", name, staged, key_partitioned=stored is not None),
+            lambda: wh.write("staging", name, staged, key_partitioned=in_place),
             lambda: _write(quarantine_rows(spec, prepared, opts.run_ts), wh.path("quarantine", name)),
         ]
         if name == "stg_order_items":
-            dropped_rows = prepared.where(F.col("_status") == DROPPED).select(*spec.columns, "_reason")
-            writes.append(lambda: _write(dropped_rows, wh.path("dropped", name)))
+            writes.append(lambda: _write(dropped_rows(spec, prepared), wh.path("dropped", name)))
         staged_rows, *_ = _parallel(writes)
         batch_rows = landed[spec.source] if landed else batch.count()
         dropped = batch_rows - sum(by_status.values()) + by_status[DROPPED]
@@ -324,13 +336,14 @@ def transform(
 ) -> list[tuple[str, int, int]]:
     """Build the star from staging: dimensions, then orders, then their children.
 
-    With a stored warehouse only the facts that this run can have changed are
-    resolved again (:func:`_affected`); the others are carried over.
+    After an increment only the facts that it can have changed are resolved
+    again (:func:`_affected`); the others are carried over.
 
     Returns (table_name, rows, unresolved) per star table.  Dimensions are
     committed before any fact, so they can be read even if a fact build fails.
     """
     wh = _attempt(spark, out, opts)
+    in_place = _merges_in_place(prev, opts)
     report = []
 
     def stored(name):
@@ -352,8 +365,8 @@ def transform(
     }
     def build_dim(name: str, rows: DataFrame) -> tuple[str, int, int]:
         old = stored(name)
-        built = S.build_dimension(name, rows, old, opts.run_ts, opts.dim_mode)
-        return (name, wh.write("star", name, built, key_partitioned=old is not None), 0)
+        built = S.build_dimension(name, rows, old, opts.run_ts, "scd1" if opts.complete else opts.dim_mode, opts.complete)
+        return (name, wh.write("star", name, built, key_partitioned=in_place), 0)
 
     # The calendar, the status list and the three dimensions are independent.
     report += _parallel(
@@ -367,10 +380,10 @@ def transform(
         res, _ = _write_read(spark, resolved.withColumn("_ok", F.col("_reason").isNull()), work, "_ok")
         res = res.drop("_ok")
         old = stored(name)
-        merged = S.merge_fact(name, res, old, opts.run_ts, complete=old is None)
+        merged = S.merge_fact(name, res, old, opts.run_ts, complete=not in_place)
         n_ok, n_bad = _parallel(
             [
-                lambda: wh.write("star", name, merged, key_partitioned=old is not None),
+                lambda: wh.write("star", name, merged, key_partitioned=in_place),
                 lambda: _write(S.rejected(name, res), wh.path("rejects", name)),
             ]
         )
@@ -379,14 +392,18 @@ def transform(
     def parent(name: str, key: str, rows: DataFrame, reference: str) -> DataFrame:
         """A referenced table; for a few changed rows only the part they refer to, so that a join shuffles no more."""
         table = wh.star(name)
-        return table if prev is None else table.join(rows.select(F.col(reference).alias(key)), key, "left_semi")
+        return table if not in_place else table.join(rows.select(F.col(reference).alias(key)), key, "left_semi")
+
+    def affected(fact: str) -> DataFrame:
+        staged = "stg_orders" if fact == "fct_order" else fact.replace("fct", "stg")
+        return _affected(wh, prev, staged, fact) if in_place else wh.staging(staged)
 
-    orders = _affected(wh, prev, "stg_orders", "fct_order")
+    orders = affected("fct_order")
     customers = parent("dim_customer", "customer_nk", orders, "customer_id")
     report.append(build_fact("fct_order", S.resolve_orders(orders, customers, wh.star("dim_order_status"), opts.calendar)))
 
     def children(name: str) -> tuple[str, int, int]:
-        rows = _affected(wh, prev, name.replace("fct", "stg"), name)
+        rows = affected(name)
         fct_order = parent("fct_order", "order_nk", rows, "order_id")
         if name == "fct_order_items":
             products, sellers = parent("dim_product", "product_nk", rows, "product_id"), parent("dim_seller", "seller_nk", rows, "seller_id")
@@ -399,8 +416,8 @@ def transform(
     return report
 
 
-def _affected(wh: Warehouse, prev: Warehouse | None, staged: str, fact: str) -> DataFrame:
-    """Staged rows whose fact row can differ from the stored one; all of them in a first load.
+def _affected(wh: Warehouse, prev: Warehouse, staged: str, fact: str) -> DataFrame:
+    """Staged rows whose fact row can differ from the stored one after an increment.
 
     These are the rows of this batch, the rows the last run left out, which
     may have found their customer, order, product or seller by now, and what
@@ -408,8 +425,6 @@ def _affected(wh: Warehouse, prev: Warehouse | None, staged: str, fact: str) ->
     change, so nothing else does.
     """
     rows = wh.staging(staged)
-    if prev is None:
-        return rows
     keys = list(STAGING_SPECS[staged].key)
     schema = T.StructType([*(rows.schema[k] for k in keys), T.StructField("_status", T.StringType())])
     batch = wh.spark.read.schema(schema).parquet(f"{wh.root}/_work/prepare/{staged}")
@@ -470,6 +485,8 @@ def run_elt(
         raise ValueError("out must differ from prev: the run reads prev while writing out")
     if Warehouse(spark, out).committed():
         raise ValueError(f"{out} holds a committed warehouse; a failed run would damage it")
+    if opts.complete and (until is not None or (prev is not None and not full)):
+        raise ValueError("a complete batch needs a full extraction")
     previous = None
     if prev is not None:
         previous = Warehouse(spark, prev)

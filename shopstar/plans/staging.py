@@ -22,16 +22,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import conform
 from ..functions.keys import surrogate_key
 from ..operators.checks import key_text
 from ..operators.dedup import collapse_repeats, first_per_key
 from ..operators.merge import merge, ts_literal
-from ..tables import PRODUCT_MEASURES, STAGING_SPECS, StagingSpec
+from ..tables import PRODUCT_MEASURES, SOURCE_SCHEMAS, STAGING_SPECS, StagingSpec
 
 ACCEPTED, QUARANTINED, DROPPED, CONFLICT = "accepted", "quarantined", "dropped", "conflict"
 
+# Refused rows are kept as JSON, times to the microsecond.
+ROW_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def deduplicate(spec: StagingSpec, batch: DataFrame) -> DataFrame:
     """One row per staging key, by the table's rule; adds ``_conflict``."""
@@ -126,39 +130,64 @@ def merge_staging(
     accepted: DataFrame,
     stored: DataFrame | None,
     run_ts,
+    complete: bool = False,
 ) -> DataFrame:
-    """Merge accepted rows into the stored staging table with the table's rule."""
+    """Merge accepted rows into the stored staging table with the table's rule.
+
+    ``complete`` says that the batch is the whole source.  The stored table
+    then follows it in every value, whatever the table's rule for increments,
+    and loses the keys that the batch lacks.
+    """
     return merge(
         stored,
         accepted.select(*spec.columns),
         spec.key,
         spec.columns,
         run_ts,
-        mode=spec.merge,
-        tracked=spec.tracked,
-        null_safe=False,
+        mode="tracked" if complete else spec.merge,
+        tracked=[c for c in spec.columns if c not in spec.key] if complete else spec.tracked,
+        null_safe=complete,
         id_col="id",
         new_id=surrogate_key(spec.name, *spec.key),
+        keep_missing=not complete,
     )
 
 
+def _as_received(spec: StagingSpec, prepared: DataFrame) -> list[Column]:
+    """The columns of a prepared row with amounts and measures as they were before conformance."""
+    raw = set(prepared.columns)
+    return [F.col(f"_raw_{c}").alias(c) if f"_raw_{c}" in raw else F.col(c) for c in spec.columns]
+
+
+def dropped_rows(spec: StagingSpec, prepared: DataFrame) -> DataFrame:
+    """Rows left out on purpose, as received, with their reason."""
+    return prepared.where(F.col("_status") == DROPPED).select(*_as_received(spec, prepared), "_reason")
+
+
 def quarantine_rows(spec: StagingSpec, prepared: DataFrame, run_ts) -> DataFrame:
     """Refused rows as (table_name, reason, key_value, row, run_ts).
 
-    ``row`` is JSON of the row as received (amounts and measures before
-    conformance), so a value refused for its size is kept as it was.
+    ``row`` is JSON of the row as received, so a value refused for its size
+    is kept as it was; :func:`refused_rows` reads it back.
     """
-    raw = set(prepared.columns)
-    fields = [F.col(f"_raw_{c}").alias(c) if f"_raw_{c}" in raw else F.col(c) for c in spec.columns]
     return prepared.where(F.col("_status") == QUARANTINED).select(
         F.lit(spec.name).alias("table_name"),
         F.col("_reason").alias("reason"),
         key_text(spec.key).alias("key_value"),
-        F.to_json(F.struct(*fields)).alias("row"),
+        F.to_json(F.struct(*_as_received(spec, prepared)), ROW_FORMAT).alias("row"),
         ts_literal(run_ts).alias("run_ts"),
     )
 
 
+def refused_rows(spec: StagingSpec, quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows with the columns and types of their source table."""
+    source = SOURCE_SCHEMAS[spec.source]
+    # A zip code is kept as text, a coordinate with the digits that staging holds.
+    kept = T.StructType([T.StructField(f.name, T.StringType() if f.name == spec.zip_column else f.dataType) for f in source])
+    row = F.from_json("row", kept, ROW_FORMAT)
+    return quarantine.select(row.alias("row")).select(*(F.col(f"row.{f.name}").cast(f.dataType).alias(f.name) for f in source))
+
+
 def stage(
     spec: StagingSpec | str,
     batch: DataFrame,

@@ -124,12 +124,14 @@ def build_dimension(
     stored: DataFrame | None,
     run_ts,
     mode: str = "scd1",
+    complete: bool = False,
 ) -> DataFrame:
     """Merge staged rows into a dimension.
 
     ``scd1`` (Type 1) overwrites attributes of stored keys and moves
     ``updated_at`` when any value changed, null transitions included;
     ``insert_only`` only adds unseen keys.  Surrogates never change.
+    ``complete`` drops stored keys that are no longer staged.
     """
     if mode not in DIM_MODES:
         raise ValueError(f"unknown dimension mode {mode!r}")
@@ -148,6 +150,7 @@ def build_dimension(
         null_safe=True,
         id_col=sk,
         new_id=surrogate_key(name, nk),
+        keep_missing=not complete,
     )
 
 
@@ -285,7 +288,8 @@ def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts,
     The order fact overwrites and always moves ``updated_at``; the other facts
     overwrite and move it only when an attribute changed, so replaying a batch
     adds no rows and touches nothing.  A stored row that no longer resolves is
-    left out.  ``complete`` says that ``resolved`` covers the whole fact;
+    left out.  ``complete`` says that ``resolved`` covers the whole fact, so
+    only rows that changed get a new ``updated_at``, the order fact's too;
     otherwise stored rows that it does not mention stay.
     """
     sk, always = FACTS[name]
@@ -299,7 +303,7 @@ def merge_fact(name: str, resolved: DataFrame, stored: DataFrame | None, run_ts,
         [sk],
         columns,
         run_ts,
-        mode="always" if always else "tracked",
+        mode="always" if always and not complete else "tracked",
         tracked=[c for c in columns if c != sk],
         null_safe=True,
         id_col=None,

@@ -7,23 +7,11 @@ from shopstar.plans.elt import STAR_TABLES, RunOptions, Warehouse, run_elt
 from shopstar.plans.erasure import erase_persons
 from shopstar.session import new_scratch_dir
 from shopstar.sources.parquet import read_sources
-from shopstar.tables import CHILD_TABLES, SOURCE_TABLES, STAGING_ORDER
+from shopstar.tables import CHILD_TABLES, SOURCE_TABLES
 
-from .helpers import source_df, ts
+from .helpers import same_rows, source_df, ts, warehouse_tables
 
 T1, T2 = "2024-01-01 00:00:00", "2024-01-02 00:00:00"
-AUDIT = ("created_at", "updated_at", "run_ts")
-
-
-def _tables(wh):
-    layers = {"landing": SOURCE_TABLES, "staging": STAGING_ORDER, "star": STAR_TABLES, "quarantine": STAGING_ORDER}
-    layers |= {"dropped": ["stg_order_items"], "rejects": [t for t in STAR_TABLES if t.startswith("fct")]}
-    return {(layer, t): wh.table(layer, t) for layer, names in layers.items() for t in names}
-
-
-def _same(a, b, without=AUDIT):
-    a, b = (d.drop(*without) for d in (a, b))
-    return a.exceptAll(b.select(a.columns)).isEmpty() and b.select(a.columns).exceptAll(a).isEmpty()
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +42,9 @@ def test_erasure_equals_a_load_without_these_persons(spark, sources):
     persons = sources["customers"].where(F.col("customer_unique_id").endswith("0"))
     report = {(r.layer, r.table_name): r[2:] for r in erase_persons(spark, first, second, persons, T2).collect()}
     run_elt(spark, _without(sources, "0"), clean, opts=RunOptions(run_ts=T1))
-    before, after, expected = (_tables(Warehouse(spark, w)) for w in (first, second, clean))
+    before, after, expected = (warehouse_tables(Warehouse(spark, w)) for w in (first, second, clean))
     for key, table in after.items():
-        assert _same(table, expected[key]), key
+        assert same_rows(table, expected[key]), key
         if key in report:
             assert report[key] == (before[key].count(), table.count()), key
     assert report["staging", "stg_order_reviews"][0] > report["staging", "stg_order_reviews"][1] > 0
@@ -66,8 +54,8 @@ def test_erasure_equals_a_load_without_these_persons(spark, sources):
         assert after["star", t].where(F.col("created_at") != stamp).isEmpty(), t
     # The same request once more changes nothing, update times included.
     erase_persons(spark, second, third, persons, "2024-01-03 00:00:00")
-    for key, table in _tables(Warehouse(spark, third)).items():
-        assert _same(table, after[key], ()), key
+    for key, table in warehouse_tables(Warehouse(spark, third)).items():
+        assert same_rows(table, after[key], ()), key
 
 
 def test_a_shared_review_passes_to_the_other_order(spark):
