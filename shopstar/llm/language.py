@@ -35,8 +35,9 @@ def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts) + 1), [2, *(len(t) + 2 for t in texts)])[: len(data)]
     data, owner = data[solid].astype(np.uint32), owner[solid]
     code = (data[:-2] * np.uint32(0x9E3779B1) + data[1:-1] * np.uint32(0x85EBCA77) + data[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(18)
-    text = np.maximum(owner[1:-1] - 1, 0)
-    counts = np.bincount(text * PLACES + code, minlength=len(texts) * PLACES)
+    own = owner[2:] == owner[1:-1]  # no trigram reaches into the next text
+    text = owner[1:-1][own] - 1
+    counts = np.bincount(text * PLACES + code[own], minlength=len(texts) * PLACES)
     found = np.flatnonzero(counts)
     return found // PLACES, found % PLACES, counts[found]
 
@@ -130,7 +131,8 @@ def identify(docs: DataFrame, learned_from: Column) -> DataFrame:
 
     Learns from the rows where ``learned_from`` holds.  Texts that are null
     or have no letter, and all texts when nothing could be learned, are
-    ``und`` with score 0.  Repeated rows are judged alike; other columns are
+    ``und`` with score 0.  Of languages with equal shares the first by code
+    point is the main one.  Repeated rows are judged alike; other columns are
     ignored; an empty table gives an empty result.
     """
     languages, model = learn(docs.where(learned_from))

@@ -100,7 +100,10 @@ def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``.
 
-    Only the small plan, a row per source, is joined to the texts.
+    Only the small plan, a row per source, is joined to the texts.  Null and
+    empty texts take part by their source's rate, though they add no words;
+    documents without a source are a source of their own.  Repeated rows are
+    taken equally often.  An empty table gives an empty result.
     """
     plan = mixing_plan(sizes(docs), **options)
     picked = plan.select("source", *(F.col(c).alias(f"_mix_{c}") for c in ("copies", "seed", "fraction")))

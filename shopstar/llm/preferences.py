@@ -56,7 +56,8 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     ``n_prompt_turns`` is the length of the common prefix; two turns are equal
     when role and text are, nulls included.  Where one conversation is a
     prefix of the other, its completion is empty.  A null conversation has no
-    turns.  Other columns stay.
+    turns, and an empty table gives an empty result.  Other columns stay, but
+    columns named like a new one are replaced.
     """
     chosen, rejected = (F.coalesce(F.col(c), F.array().cast(pairs.schema[c].dataType)) for c in ("chosen", "rejected"))
     # The first pair of turns that differ; zip_with fills the shorter side with nulls.
