@@ -34,7 +34,7 @@ from ..tables import PRODUCT_MEASURES, SOURCE_SCHEMAS, STAGING_SPECS, StagingSpe
 ACCEPTED, QUARANTINED, DROPPED, CONFLICT = "accepted", "quarantined", "dropped", "conflict"
 
 # Refused rows are kept as JSON, times to the microsecond.
-ROW_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ROW_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 def deduplicate(spec: StagingSpec, batch: DataFrame) -> DataFrame:
