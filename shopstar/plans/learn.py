@@ -9,16 +9,17 @@ what is known when the prediction would be made.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import key_to_date, month_start
+from ..session import new_scratch_dir
 
 SPLIT_DAY = "2023-07-01"
 
@@ -151,6 +152,17 @@ def review_score_regressor(staging: dict[str, DataFrame], split_day: str = SPLIT
     )
 
 
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as it is when saved and loaded again, without the summary of its training.
+
+    A logistic regression's summary refers to the session.  Tasks are sent the
+    whole model, and a session that has observed any metrics can't be sent.
+    """
+    path = new_scratch_dir(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def review_sentiment_classifier(stg_reviews: DataFrame, test_suffix: str = "f") -> DataFrame:
     """Probability that a review is positive (score 4 or 5), from its message text alone.
 
@@ -172,7 +184,7 @@ def review_sentiment_classifier(stg_reviews: DataFrame, test_suffix: str = "f")
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ]
     test = F.col("review_id").endswith(test_suffix)
-    model = Pipeline(stages=stages).fit(ex.where(~test))
+    model = _without_summary(Pipeline(stages=stages).fit(ex.where(~test)), ex.sparkSession)
     return model.transform(ex.where(test)).select(
         "review_id", vector_to_array("probability")[1].cast("double").alias("positive_probability")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shopstar import jobs
 from shopstar.plans import learn
+from shopstar.plans.elt import observed
 from shopstar.sources.parquet import read_sources
 
 
@@ -44,6 +45,18 @@ def test_sentiment_accuracy(spark, sf01, wh):
     assert acc >= 0.85
 
 
+def test_sentiment_is_scored_in_a_session_that_observes_metrics(spark):
+    # Review texts are made up for this test.
+    rows = [(f"{i}{end}", 5 if i % 2 else 1, "muito bom" if i % 2 else "muito ruim") for i in range(20) for end in "af"]
+    reviews = spark.createDataFrame(rows, "review_id string, review_score int, review_comment_message string")
+    seen, counts = observed(reviews)
+    seen.collect()
+    assert counts()["rows"] == 40
+    found = learn.review_sentiment_classifier(reviews).collect()
+    assert len(found) == 20
+    assert all((r.positive_probability > 0.5) == (int(r.review_id[:-1]) % 2 == 1) for r in found)
+
+
 def test_kmeans_segments_every_person(spark, sf01):
     seg = jobs.customer_segments_kmeans(spark, sf01)
     rfm = jobs.rfm_metrics(spark, sf01)
