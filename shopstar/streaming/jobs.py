@@ -32,11 +32,11 @@ from ..tables import SOURCE_SCHEMAS, STAGING_SPECS
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>*.parquet``) arriving in ``folder``."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream ``table`` as ``<table>*.parquet`` arrive in ``folder``, each a file or a folder of files."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(writer, checkpoint: str) -> None:

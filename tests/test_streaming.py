@@ -9,6 +9,8 @@ from shopstar.sources.parquet import read_sources
 from shopstar.streaming import jobs as streams
 from shopstar.tables import SOURCE_SCHEMAS
 
+from .helpers import source_df
+
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -126,3 +128,12 @@ def test_staging_streams_resume_and_retry(spark, odd):
     stream.process(batch, 0)
     assert stream.current().count() == n
     assert stream.current().where("created_at <> updated_at").isEmpty()
+
+
+def test_tables_may_arrive_as_folders_of_files(spark, tmp_path):
+    pays = source_df(spark, "order_payments", [
+        {"order_id": f"o{i}", "payment_sequential": 1, "payment_type": "voucher", "payment_value": 2.0} for i in range(9)
+    ])
+    pays.repartition(3).write.parquet(f"{tmp_path}/order_payments.parquet")
+    found = streams.payment_totals(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("voucher", 9, 18.0)]
