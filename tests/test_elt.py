@@ -194,6 +194,18 @@ def test_committed_warehouse_reads_from_a_fresh_catalog(spark, first_run):
     assert "Exchange" not in plan, "a grouping on the bucket key must not shuffle"
 
 
+def test_facts_are_shuffled_into_buckets_only_by_the_first_merge(spark, odd_sources, first_run):
+    out = new_scratch_dir(spark, "test-wh")
+    run_elt(spark, odd_sources, out, prev=first_run[0], opts=RunOptions(run_ts=T2))
+
+    def in_buckets(root):
+        grouped = Warehouse(spark, root).star("fct_order").groupBy("order_id").count()
+        return "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+
+    assert not in_buckets(first_run[0])
+    assert in_buckets(out)
+
+
 def test_a_committed_warehouse_is_never_a_target(spark, odd_sources, first_run):
     with pytest.raises(ValueError, match="committed"):
         run_elt(spark, odd_sources, first_run[0])
