@@ -5,7 +5,8 @@ import os
 import pytest
 
 from shopstar import jobs
-from shopstar.plans.star import resolve_items
+from shopstar.functions.keys import surrogate_key
+from shopstar.plans.star import AllBut, missing, resolve_items, resolve_payments
 
 
 def _plan(df):
@@ -53,3 +54,22 @@ def test_frequent_seller_is_split_over_tasks(spark, data_root):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_payments_meet_only_the_orders_that_are_missing(spark):
+    """Payments of known, unknown and no orders; the order table itself is never joined to whole payments."""
+    columns = "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value decimal(10,2)"
+    payments = spark.createDataFrame([(o, n, "voucher", 1, None) for o in ("a", "b", "x", None) for n in (1, 2)], columns)
+    orders = spark.createDataFrame([("a",), ("b",), ("c",)], "order_nk string")
+    orders = orders.select("order_nk", surrogate_key("fct_order", "order_nk").alias("order_id"))
+    lacking = missing([payments.select("order_id")], orders, "order_nk")
+    assert [r.missing for r in lacking.collect()] == ["x"]
+    stored = spark.createDataFrame(lacking.collect(), lacking.schema)
+    found = resolve_payments(payments, AllBut(stored))
+    assert sorted(found.collect(), key=str) == sorted(resolve_payments(payments, orders).collect(), key=str)
+
+
+def test_full_load_writes_facts_in_one_pass(spark, sf001):
+    root = jobs.full_load(spark, sf001).root
+    assert not os.path.exists(f"{root}/_work/resolve")
+    assert os.path.exists(f"{root}/star/fct_order")
