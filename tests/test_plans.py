@@ -6,7 +6,12 @@ import pytest
 
 from shopstar import jobs
 from shopstar.functions.keys import surrogate_key
+from shopstar.plans.elt import RunOptions, Warehouse, run_elt
 from shopstar.plans.star import AllBut, missing, resolve_items, resolve_payments
+from shopstar.session import new_scratch_dir
+from shopstar.sources.parquet import read_sources
+
+from .helpers import same_rows
 
 
 def _plan(df):
@@ -73,3 +78,18 @@ def test_full_load_writes_facts_in_one_pass(spark, sf001):
     root = jobs.full_load(spark, sf001).root
     assert not os.path.exists(f"{root}/_work/resolve")
     assert os.path.exists(f"{root}/star/fct_order")
+
+
+def test_a_load_writes_accepted_rows_only_once(spark, sf001):
+    root = jobs.full_load(spark, sf001).root
+    accepted = "_status = 'accepted'"
+    assert not os.path.exists(f"{root}/_work/prepare")
+    assert spark.read.parquet(f"{root}/_work/left_out/stg_orders").where(accepted).isEmpty()
+
+
+def test_a_replay_resolves_only_lines_that_can_differ(spark, sf001):
+    first, out = jobs.full_load(spark, sf001), new_scratch_dir(spark, "test-wh")
+    run_elt(spark, read_sources(spark, sf001), out, prev=first.root, opts=RunOptions(run_ts="2024-01-02 00:00:00"), full=True)
+    again = spark.read.parquet(f"{out}/_work/affected/fct_order_items").count()
+    assert again == first.table("rejects", "fct_order_items").count()
+    assert same_rows(Warehouse(spark, out).star("fct_order_items"), first.star("fct_order_items"), without=())

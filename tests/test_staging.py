@@ -1,4 +1,4 @@
-from shopstar.plans.staging import prepare, stage
+from shopstar.plans.staging import prepare, stage, suspects, with_keys
 from shopstar.tables import STAGING_SPECS
 
 from .helpers import source_df, ts
@@ -105,3 +105,20 @@ def test_quarantine_keeps_the_refused_value(spark):
     q = quarantine_rows(STAGING_SPECS["stg_order_items"], prep, T1).first()
     assert q.reason == "price beyond decimal(10,2)"
     assert json.loads(q.row)["price"] == 123456789.5
+
+
+def test_rows_left_out_are_found_from_their_keys(spark):
+    spec, products = STAGING_SPECS["stg_order_items"], _products(spark)
+    rows = [
+        _item("o1", 1),
+        _item("o2", 1, p="nope"),  # a known product was shipped earlier
+        _item("o2", 1, ship="2022-01-01 00:00:00"),
+        _item("o3", 1, s=None),  # comes first, so the right line does not count
+        _item("o3", 1, ship="2024-01-01 00:00:00"),
+        _item(None, 1, p=None),
+    ]
+    batch = source_df(spark, "order_items", rows)
+    keys = suspects(spec, batch, products)
+    assert {r.order_id for r in keys.collect()} == {"o2", "o3", None}
+    found, whole = (prepare(spec, b, products).where("_status <> 'accepted'").collect() for b in (with_keys(batch, keys), batch))
+    assert sorted(found, key=str) == sorted(whole, key=str) and len(found) == 2
