@@ -55,6 +55,13 @@ def _purchase_features(orders: DataFrame) -> DataFrame:
     )
 
 
+def _stored(examples: DataFrame) -> DataFrame:
+    """The examples, written once: a model reads them many times, and each time their joins would run again."""
+    path = new_scratch_dir(examples.sparkSession, "examples")
+    examples.write.parquet(path)
+    return examples.sparkSession.read.schema(examples.schema).parquet(path)
+
+
 def _indexed(cols: list[str]) -> list:
     stages = []
     for c in cols:
@@ -101,6 +108,7 @@ def late_delivery_classifier(staging: dict[str, DataFrame], split_day: str = SPL
         VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in cats], outputCol="features", handleInvalid="keep"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=11),
     ]
+    ex = _stored(ex)
     split = F.col("order_purchase_timestamp") < F.lit(split_day).cast("timestamp_ntz")
     model = Pipeline(stages=stages).fit(ex.where(split))
     scored = model.transform(ex.where(~split))
@@ -144,6 +152,7 @@ def review_score_regressor(staging: dict[str, DataFrame], split_day: str = SPLIT
         VectorAssembler(inputCols=numeric + ["order_status_oh"], outputCol="features", handleInvalid="keep"),
         _regressor(),
     ]
+    ex = _stored(ex)
     split = F.col("order_purchase_timestamp") < F.lit(split_day).cast("timestamp_ntz")
     model = Pipeline(stages=stages).fit(ex.where(split))
     scored = model.transform(ex.where(~split))

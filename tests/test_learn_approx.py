@@ -37,6 +37,12 @@ def test_review_score_regressor_beats_mean(spark, sf01, wh):
     assert err(F.col("predicted_score")) <= 0.95 * err(F.lit(mean))
 
 
+@pytest.mark.parametrize("model", ["late_delivery_classifier", "review_score_regressor"])
+def test_scores_come_from_examples_joined_once(spark, sf01, wh, model):
+    read = getattr(jobs, model)(spark, sf01).inputFiles()
+    assert read and not [f for f in read if "/staging/" in f]
+
+
 def test_sentiment_accuracy(spark, sf01, wh):
     r = wh.staging("stg_order_reviews").select("review_id", "review_score")
     p = jobs.review_sentiment_classifier(spark, sf01).join(r, "review_id")
