@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keys import surrogate_key
+from ..operators.checks import key_text
 from ..operators.history import add_extract, as_of
 from .elt import Warehouse
 
@@ -26,10 +26,11 @@ def record_extracts(spark: SparkSession, extracts: dict[str, dict[str, DataFrame
 
 def lines_at_purchase(warehouse: Warehouse, histories: dict[str, DataFrame]) -> DataFrame:
     """Every order line of the star with its customer's and seller's city and its product's category on the purchase day."""
-    in_star = warehouse.star("fct_order_items").select(F.col("order_item_id").alias("_line"))
-    bought = warehouse.staging("stg_orders").select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_day"))
     lines = warehouse.staging("stg_order_items").select("order_id", "order_item_id", "seller_id", "product_id")
-    lines = lines.join(in_star, surrogate_key("fct_order_items", "order_id", "order_item_id") == F.col("_line"), "left_semi")
+    # The star holds all staged lines but the rejected ones, so whole lines need not meet it.
+    left_out = warehouse.table("rejects", "fct_order_items").select("key_value")
+    bought = warehouse.staging("stg_orders").select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_day"))
+    lines = lines.join(left_out, key_text(["order_id", "order_item_id"]) == F.col("key_value"), "left_anti")
     lines = lines.join(bought, "order_id")
     for name, column in (("customers", "customer_city"), ("sellers", "seller_city"), ("products", "product_category_name")):
         lines = as_of(lines, histories[name], (HISTORIES[name], HISTORIES[name]), "purchase_day", [column])

@@ -2,7 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from shopstar.jobs import full_load
 from shopstar.operators.history import add_extract, as_of
+from shopstar.plans.history import HISTORIES, lines_at_purchase, record_extracts
+from shopstar.session import new_scratch_dir
+from shopstar.sources.parquet import read_sources
 
 SCHEMA = "id string, city string, size double"
 
@@ -49,3 +53,14 @@ def test_rows_find_the_version_of_their_day(spark):
         ("2022-01-01", "nobody"): None,
         ("2022-01-01", None): None,
     }
+
+
+def test_lines_of_the_star_are_found_without_reading_it(spark, odd):
+    """The rejected lines are few, and tell the same as the whole fact."""
+    warehouse = full_load(spark, odd)
+    sources = read_sources(spark, odd, list(HISTORIES))
+    given = {name: rows.dropDuplicates([HISTORIES[name]]) for name, rows in sources.items()}
+    lines = lines_at_purchase(warehouse, record_extracts(spark, {"2021-01-01": given}, new_scratch_dir(spark, "histories")))
+    assert not warehouse.table("rejects", "fct_order_items").isEmpty()
+    assert lines.count() == warehouse.star("fct_order_items").count()
+    assert not [f for f in lines.inputFiles() if "/star/" in f]
