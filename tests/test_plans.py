@@ -7,7 +7,7 @@ import pytest
 from shopstar import jobs
 from shopstar.functions.keys import surrogate_key
 from shopstar.plans.elt import RunOptions, Warehouse, run_elt
-from shopstar.plans.star import AllBut, missing, resolve_items, resolve_payments
+from shopstar.plans.star import AllBut, missing, resolve_items, resolve_orders, resolve_payments
 from shopstar.session import new_scratch_dir
 from shopstar.sources.parquet import read_sources
 
@@ -74,6 +74,14 @@ def test_payments_meet_only_the_orders_that_are_missing(spark):
     assert sorted(found.collect(), key=str) == sorted(resolve_payments(payments, orders).collect(), key=str)
 
 
+def test_an_orders_customer_is_looked_up_by_key_alone(spark, sf001):
+    star = jobs.full_load(spark, sf001).star_tables()
+    orders = jobs.full_load(spark, sf001).staging("stg_orders")
+    found = resolve_orders(orders, star["dim_customer"], star["dim_order_status"]).select("order_nk", "_reason")
+    scan = [line for line in _plan(found).splitlines() if "customer_nk" in line and "ReadSchema" in line]
+    assert scan and not [line for line in scan if "customer_id:" in line.split("ReadSchema")[1]]
+
+
 def test_full_load_writes_facts_in_one_pass(spark, sf001):
     root = jobs.full_load(spark, sf001).root
     assert not os.path.exists(f"{root}/_work/resolve")
