@@ -74,6 +74,14 @@ def test_payments_meet_only_the_orders_that_are_missing(spark):
     assert sorted(found.collect(), key=str) == sorted(resolve_payments(payments, orders).collect(), key=str)
 
 
+def test_references_are_compared_by_digest(spark, sf001):
+    root = jobs.full_load(spark, sf001).root
+    assert dict(spark.read.parquet(f"{root}/_work/missing/fct_order/digests").dtypes) == {"missing": "binary"}
+    items, products = (spark.read.parquet(f"{root}/{t}") for t in ("landing/order_items", "landing/products"))
+    unknown = items.where("product_id IS NOT NULL").join(products, "product_id", "left_anti").select("product_id").distinct()
+    assert same_rows(spark.read.parquet(f"{root}/_work/missing/products/values"), unknown.toDF("missing"), without=())
+
+
 def test_an_orders_customer_is_looked_up_by_key_alone(spark, sf001):
     star = jobs.full_load(spark, sf001).star_tables()
     orders = jobs.full_load(spark, sf001).staging("stg_orders")
